@@ -12,36 +12,30 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-# Raw inputs as their feeds deliver them. No column is declared NOT NULL:
-# the feeds are dirty and the cleaning jobs decide what a missing value means.
-SCHEMAS: dict[str, StructType] = {
+# Raw inputs as their feeds deliver them, as Spark DDL column lists. No
+# column is declared NOT NULL: the feeds are dirty, and the cleaning jobs
+# decide what a missing value means.
+SCHEMAS: dict[str, str] = {
     # Loyalty programme.
-    "purchases": StructType.fromDDL("customer_id string, order_date date, product_id int"),
-    "menu": StructType.fromDDL("product_id int, product_name string, price int"),
-    "members": StructType.fromDDL("customer_id string, join_date date"),
+    "purchases": "customer_id string, order_date date, product_id int",
+    "menu": "product_id int, product_name string, price int",
+    "members": "customer_id string, join_date date",
     # Delivery service.
-    "customer_orders": StructType.fromDDL(
-        "order_id bigint, customer_id bigint, pizza_id int, exclusions string, "
-        "extras string, order_time timestamp_ntz"
-    ),
-    "runner_orders": StructType.fromDDL(
-        "order_id bigint, runner_id bigint, pickup_time string, distance string, "
-        "duration string, cancellation string"
-    ),
-    "runners": StructType.fromDDL("runner_id bigint, registration_date date"),
-    "runner_ratings": StructType.fromDDL("order_id bigint, runner_id bigint, rating int"),
-    "pizza_names": StructType.fromDDL("pizza_id int, pizza_name string"),
-    "pizza_recipes": StructType.fromDDL("pizza_id int, toppings string"),
-    "pizza_toppings": StructType.fromDDL("topping_id int, topping_name string"),
+    "customer_orders": "order_id bigint, customer_id bigint, pizza_id int, exclusions string, "
+                       "extras string, order_time timestamp_ntz",
+    "runner_orders": "order_id bigint, runner_id bigint, pickup_time string, distance string, "
+                     "duration string, cancellation string",
+    "runners": "runner_id bigint, registration_date date",
+    "runner_ratings": "order_id bigint, runner_id bigint, rating int",
+    "pizza_names": "pizza_id int, pizza_name string",
+    "pizza_recipes": "pizza_id int, toppings string",
+    "pizza_toppings": "topping_id int, topping_name string",
 }
 
 # Typed outputs written by the cleaning and loading jobs.
-CLEAN_DELIVERY_SCHEMA = StructType.fromDDL(
-    "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, "
-    "distance decimal(12,3), duration decimal(12,3), cancellation string"
-)
+CLEAN_DELIVERY_SCHEMA = ("order_id bigint, runner_id bigint, pickup_time timestamp_ntz, "
+                         "distance decimal(12,3), duration decimal(12,3), cancellation string")
 RATING_SCHEMA = SCHEMAS["runner_ratings"]
 
 
