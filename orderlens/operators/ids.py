@@ -1,0 +1,27 @@
+"""Dense integer ids for arbitrary keys, assigned in a distributed way.
+
+Some algorithms (matrix factorisation, for one) need consecutive integer
+ids. Indexers that build the id table on the driver do not scale with the
+number of keys; here keys are spread over hash buckets, each bucket counts
+its keys, a running sum over the (few) buckets gives each bucket's offset,
+and keys are numbered inside their bucket. Only per-bucket counts are
+combined in one place, never the keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def dense_ids(keys: DataFrame, key: str, alias: str = "id", buckets: int = 1024) -> DataFrame:
+    """Distinct ``key`` values with ids 0 .. n-1 (stable for the same input)."""
+    distinct = (keys.select(key).distinct()
+                .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets))))
+    sizes = distinct.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)) - F.col("_size"))
+    within = Window.partitionBy("_bucket").orderBy(key)
+    return (distinct.join(offsets.select("_bucket", "_offset"), "_bucket")
+            .select(key, (F.col("_offset") + F.row_number().over(within) - 1).cast("int").alias(alias)))
