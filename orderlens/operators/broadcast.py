@@ -1,0 +1,24 @@
+"""Broadcasting derived lookup tables only when they are proven small.
+
+Spark broadcasts a join side on its own when size statistics show it is
+small, but a table derived by aggregation (distinct topping lists, say)
+has no reliable estimate before it runs. ``broadcast_if_small`` counts the
+table's rows, stopping as soon as the bound is passed, and hints a
+broadcast only within the bound; a larger table is left to the
+shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a derived lookup that may be sent to every executor.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -41,7 +41,8 @@ def signups_per_week(runners: DataFrame, anchor: str = "2021-01-01", days: int =
 def avg_pickup_minutes(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Mean minutes from order to pickup per courier, weighted by lines."""
     per_order = lines.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("lines"))
-    d = deliveries(raw_deliveries).where(F.col("delivered") & F.col("pickup_time").isNotNull())
+    d = deliveries(raw_deliveries, "runner_id", "pickup_time").where(
+        F.col("delivered") & F.col("pickup_time").isNotNull())
     rows = per_order.join(d.select("order_id", "runner_id", "pickup_time"), "order_id")
     weighted = F.col("lines").cast(WHOLE) * _pickup_micros().cast(WHOLE)
     return (rows.groupBy("runner_id")
@@ -53,7 +54,8 @@ def avg_pickup_minutes(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame
 
 def _prep_per_order(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Delivered orders with a known pickup: pizza count and prep microseconds."""
-    d = deliveries(raw_deliveries).where(F.col("delivered") & F.col("pickup_time").isNotNull())
+    d = deliveries(raw_deliveries, "runner_id", "pickup_time").where(
+        F.col("delivered") & F.col("pickup_time").isNotNull())
     return (order_sizes(lines).join(d.select("order_id", "runner_id", "pickup_time"), "order_id")
             .select("order_id", "runner_id", F.col("pizzas").alias("pizza_count"),
                     _pickup_micros().alias("prep_micros")))
@@ -77,7 +79,7 @@ def prep_time_by_size(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
 def avg_customer_distance(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Mean delivery distance per customer, weighted by lines."""
     per_order = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("lines"))
-    d = deliveries(raw_deliveries).where("delivered").select("order_id", "distance")
+    d = deliveries(raw_deliveries, "distance").where("delivered").select("order_id", "distance")
     rows = per_order.join(d, "order_id")
     known = F.col("distance").isNotNull()
     return (rows.groupBy("customer_id")
@@ -100,7 +102,7 @@ def delivery_time_range(raw_deliveries: DataFrame) -> DataFrame:
 
 def delivery_speed(raw_deliveries: DataFrame) -> DataFrame:
     """Speed in km/h (2 places) of each delivered order with known measures."""
-    d = deliveries(raw_deliveries).where(
+    d = deliveries(raw_deliveries, "runner_id", "distance", "duration").where(
         F.col("delivered") & F.col("distance").isNotNull() & F.col("duration").isNotNull())
     return d.select("runner_id", "order_id", "distance", "duration",
                     _speed_units(2).cast("decimal(12,2)").alias("speed_kmh"))
@@ -108,7 +110,7 @@ def delivery_speed(raw_deliveries: DataFrame) -> DataFrame:
 
 def runner_success_rate(raw_deliveries: DataFrame) -> DataFrame:
     """Percentage of each courier's assigned orders that were delivered."""
-    return (deliveries(raw_deliveries).groupBy("runner_id")
+    return (deliveries(raw_deliveries, "runner_id").groupBy("runner_id")
             .agg((F.count(F.when(F.col("delivered"), F.lit(1))) * 100.0 / F.count(F.lit(1)))
                  .alias("success_pct")))
 
@@ -116,7 +118,7 @@ def runner_success_rate(raw_deliveries: DataFrame) -> DataFrame:
 def runner_payouts(raw_deliveries: DataFrame, per_km: str = "0.30") -> DataFrame:
     """Distance driven on delivered orders and pay at ``per_km`` per km."""
     rate = F.lit(per_km).cast("decimal(10,5)")
-    return (deliveries(raw_deliveries).where("delivered")
+    return (deliveries(raw_deliveries, "runner_id", "distance").where("delivered")
             .groupBy("runner_id")
             .agg(F.sum("distance").cast("decimal(18,3)").alias("total_distance"))
             .withColumn("total_payment", (F.col("total_distance") * rate).cast("decimal(20,5)")))
@@ -125,7 +127,7 @@ def runner_payouts(raw_deliveries: DataFrame, per_km: str = "0.30") -> DataFrame
 def runner_daily_stats(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Per courier and order day: assignments, outcomes, km and mean speed."""
     days = lines.groupBy("order_id").agg(F.to_date(F.min("order_time")).alias("day"))
-    rows = deliveries(raw_deliveries).join(days, "order_id")
+    rows = deliveries(raw_deliveries, "runner_id", "distance", "duration").join(days, "order_id")
     moving = (F.col("delivered") & F.col("distance").isNotNull()
               & F.col("duration").isNotNull() & (F.col("duration") > 0))
     speed = F.col("distance").cast("double") / F.col("duration").cast("double") * 60.0
@@ -145,7 +147,7 @@ def on_time_rate_by_week(lines: DataFrame, raw_deliveries: DataFrame,
     Total time is pickup minus order time plus the trip duration, compared
     exactly in microseconds. Weeks start on Monday.
     """
-    d = deliveries(raw_deliveries).where(
+    d = deliveries(raw_deliveries, "pickup_time", "duration").where(
         F.col("delivered") & F.col("pickup_time").isNotNull() & F.col("duration").isNotNull())
     rows = order_sizes(lines).join(d.select("order_id", "pickup_time", "duration"), "order_id")
     total = _pickup_micros().cast("decimal(38,3)") + F.col("duration") * MICROS_PER_MINUTE
@@ -163,7 +165,8 @@ def valid_ratings(ratings: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
 
 def runner_rating_summary(ratings: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Ratings per courier, attributed through the order's courier row."""
-    couriers = deliveries(raw_deliveries).select("order_id", F.col("runner_id").alias("courier"))
+    couriers = deliveries(raw_deliveries, "runner_id").select(
+        "order_id", F.col("runner_id").alias("courier"))
     rows = valid_ratings(ratings).join(couriers, "order_id")
     return (rows.groupBy(F.col("courier").alias("runner_id"))
             .agg(F.count(F.lit(1)).alias("ratings"),
@@ -182,8 +185,7 @@ def delivery_report(lines: DataFrame, raw_deliveries: DataFrame, ratings: DataFr
     per_order = (lines.groupBy("order_id", "customer_id")
                  .agg(F.min("order_time").alias("order_time"),
                       F.count("pizza_id").alias("total_pizzas")))
-    d = deliveries(raw_deliveries).select("order_id", "runner_id", "pickup_time", "distance",
-                                          "duration")
+    d = deliveries(raw_deliveries, "runner_id", "pickup_time", "distance", "duration")
     rows = rated.join(d, "order_id").join(per_order, "order_id")
     return rows.select(
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
@@ -201,7 +203,7 @@ def delivery_outliers(lines: DataFrame, raw_deliveries: DataFrame, factor: float
     through one exact-median pass keyed by (metric, size), with size NULL for
     speed, and are matched back to their baseline with a null-safe join.
     """
-    d = deliveries(raw_deliveries).where("delivered")
+    d = deliveries(raw_deliveries, "distance", "duration").where("delivered")
     speeds = (d.where(F.col("distance").isNotNull() & (F.col("duration") > 0))
               .select("order_id", F.lit("speed").alias("metric"),
                       F.lit(None).cast("bigint").alias("size"),
@@ -236,7 +238,8 @@ def approx_duration_quantiles(raw_deliveries: DataFrame, accuracy: int = 10_000)
     A mergeable quantile sketch per courier; rank error at most
     ``n / accuracy``.
     """
-    d = deliveries(raw_deliveries).where(F.col("delivered") & F.col("duration").isNotNull())
+    d = deliveries(raw_deliveries, "runner_id", "duration").where(
+        F.col("delivered") & F.col("duration").isNotNull())
     q = F.percentile_approx(F.col("duration").cast("double"), [0.5, 0.9], accuracy)
     return (d.groupBy("runner_id")
             .agg(F.count(F.lit(1)).alias("n_values"), q.alias("q"))

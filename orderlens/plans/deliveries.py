@@ -12,8 +12,8 @@ delivered nor cancelled.
 Reports join lines to deliveries on ``order_id``. They first reduce the
 lines to what they need per order (count of lines, of pizzas, the order
 time), so the shuffle carries one row per order instead of one per pizza,
-and deliveries are deduplicated by ``order_id`` with a hash aggregate whose
-partitioning the following join on ``order_id`` reuses.
+and deliveries are deduplicated with a hash aggregate over only the
+columns the report uses.
 """
 
 from __future__ import annotations
@@ -58,21 +58,23 @@ def typed_deliveries(raw_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def unreadable(raw: DataFrame | None = None) -> F.Column:
+def unreadable() -> F.Column:
     """TRUE for a raw courier row holding a present value that cannot be read."""
     return (C.pickup_unreadable("pickup_time") | C.measure_unreadable("distance")
             | C.measure_unreadable("duration"))
 
 
-def one_row_per_order(raw_deliveries: DataFrame) -> DataFrame:
-    """Collapse resent courier rows: rows sharing an order_id are copies."""
-    return raw_deliveries.dropDuplicates(["order_id"])
+def deliveries(raw_deliveries: DataFrame, *columns: str) -> DataFrame:
+    """One typed delivery per order: ``order_id``, the given ``columns`` and ``delivered``.
 
-
-def deliveries(raw_deliveries: DataFrame) -> DataFrame:
-    """One typed delivery per order, with a ``delivered`` flag."""
-    typed = typed_deliveries(one_row_per_order(raw_deliveries))
-    return typed.withColumn("delivered", F.col("cancellation").isNull())
+    Resent rows are identical copies, so a hash ``distinct`` over just the
+    columns a report needs collapses them; the scan reads only those
+    columns (plus the cancellation text behind ``delivered``). All columns
+    are returned when none are named.
+    """
+    typed = typed_deliveries(raw_deliveries).withColumn("delivered", F.col("cancellation").isNull())
+    keep = ["order_id", *(columns or DELIVERY_COLUMNS[1:]), "delivered"]
+    return typed.select(*dict.fromkeys(keep)).distinct()
 
 
 def delivered_order_ids(raw_deliveries: DataFrame) -> DataFrame:

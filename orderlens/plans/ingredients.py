@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
+from orderlens.operators.broadcast import broadcast_if_small
 from orderlens.operators.ranking import top_k
 from orderlens.plans.deliveries import delivered_lines
 from orderlens.sources.tables import open_tables
@@ -84,22 +85,29 @@ def ingredient_usage(lines: DataFrame, raw_deliveries: DataFrame, recipes: DataF
                     F.coalesce("times_used", F.lit(0)).cast("bigint").alias("times_used")))
 
 
+def _ticket_part(label: str, names: str):
+    """``label`` followed by the names, or nothing when no name is known."""
+    present = F.col(names).isNotNull() & (F.col(names) != "")
+    return F.when(present, F.concat(F.lit(label), F.col(names))).otherwise(F.lit(""))
+
+
 def kitchen_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """A readable ticket per order line: pizza name, exclusions and extras.
 
     'Smokehouse - Exclude Basil - Extra Rocket, Rocket'. Each part appears
     only when at least one of its ids names a topping; the ticket is NULL
-    when the pizza type is unknown.
+    when the pizza type is unknown. The name lists are built once per
+    distinct list text and, when that lookup is small, broadcast, so the
+    order lines are never shuffled.
     """
-    excl = named_lists(lines, "exclusions", toppings, "excluded")
-    extra = named_lists(lines, "extras", toppings, "added")
+    excl = broadcast_if_small(named_lists(lines, "exclusions", toppings, "excluded"))
+    extra = broadcast_if_small(named_lists(lines, "extras", toppings, "added"))
     rows = (lines.select("order_id", "pizza_id", "exclusions", "extras")
             .join(names.select("pizza_id", "pizza_name"), "pizza_id", "left")
             .join(excl, "exclusions", "left")
             .join(extra, "extras", "left"))
-    part = lambda label, c: F.when(F.col(c).isNotNull() & (F.col(c) != ""),
-                                   F.concat(F.lit(label), F.col(c))).otherwise(F.lit(""))
-    ticket = F.concat(F.col("pizza_name"), part(" - Exclude ", "excluded"), part(" - Extra ", "added"))
+    ticket = F.concat(F.col("pizza_name"), _ticket_part(" - Exclude ", "excluded"),
+                      _ticket_part(" - Extra ", "added"))
     return rows.select("order_id", "pizza_id", ticket.alias("ticket"))
 
 

@@ -106,7 +106,7 @@ def predict_delivery_duration(lines: DataFrame, raw_deliveries: DataFrame) -> Da
     Gradient-boosted trees on distance, order size and time, with the
     courier's smoothed mean minutes per km from the training period.
     """
-    trips = (deliveries(raw_deliveries)
+    trips = (deliveries(raw_deliveries, "runner_id", "distance", "duration")
              .where(F.col("delivered") & F.col("distance").isNotNull() & F.col("duration").isNotNull())
              .select("order_id", "runner_id", F.col("distance").cast("double").alias("distance"),
                      F.col("duration").cast("double").alias("label")))
@@ -132,7 +132,7 @@ def predict_low_rating(lines: DataFrame, raw_deliveries: DataFrame, ratings: Dat
     """
     lowest = (ratings.where(F.col("rating").between(1, 5))
               .groupBy("order_id").agg(F.min("rating").alias("rating")))
-    d = deliveries(raw_deliveries)
+    d = deliveries(raw_deliveries, "runner_id", "pickup_time", "distance", "duration")
     examples = (order_features(lines).join(d, "order_id").join(lowest, "order_id")
                 .withColumn("label", (F.col("rating") <= 2).cast("double")))
     minutes = C.elapsed_micros("order_time", "pickup_time") / float(C.MICROS_PER_MINUTE)

@@ -120,7 +120,7 @@ def customer_order_summary(lines: DataFrame, raw_deliveries: DataFrame) -> DataF
                  .agg(F.count("pizza_id").alias("pizzas"),
                       F.min("order_time").alias("first_time"),
                       F.max("order_time").alias("last_time")))
-    outcome = deliveries(raw_deliveries).select("order_id", "delivered")
+    outcome = deliveries(raw_deliveries, "order_id").select("order_id", "delivered")
     rows = per_order.join(outcome, "order_id", "left")
     return (rows.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -134,7 +134,7 @@ def customer_order_summary(lines: DataFrame, raw_deliveries: DataFrame) -> DataF
 def order_funnel_daily(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Daily funnel: placed, assigned, picked up, delivered and cancelled orders."""
     placed = lines.select("order_id", F.to_date("order_time").alias("day")).distinct()
-    outcome = deliveries(raw_deliveries).select(
+    outcome = deliveries(raw_deliveries, "pickup_time").select(
         "order_id", F.lit(True).alias("assigned"), "pickup_time", "delivered")
     rows = placed.join(outcome, "order_id", "left")
     return (rows.groupBy("day")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
+from orderlens.operators.broadcast import broadcast_if_small
 from orderlens.plans.deliveries import typed_deliveries, unreadable
 from orderlens.sources.tables import open_tables
 
@@ -48,7 +49,7 @@ def _list_has_unknown(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 def validate_order_lines(lines: DataFrame, raw_deliveries: DataFrame, names: DataFrame,
                          toppings: DataFrame) -> DataFrame:
     """Counts of problems in order lines and courier rows, one row per check."""
-    bad = _list_has_unknown(lines, toppings)
+    bad = broadcast_if_small(_list_has_unknown(lines, toppings))
     couriers = raw_deliveries.select("order_id").distinct().withColumn("has_courier", F.lit(True))
     known_type = names.select("pizza_id", F.lit(True).alias("known_type"))
     flagged = (lines.select("order_id", "pizza_id", "exclusions", "extras")

@@ -83,7 +83,7 @@ def _revenue_and_distance(lines: DataFrame, raw_deliveries: DataFrame, names: Da
     revenue = (by_type.join(_price(names, prices), "pizza_id")
                .select((F.col("n") * F.col("price")).cast("decimal(38,0)").alias("revenue"),
                        F.lit(None).cast("decimal(12,3)").alias("distance")))
-    distance = (deliveries(raw_deliveries).where("delivered")
+    distance = (deliveries(raw_deliveries, "distance").where("delivered")
                 .select(F.lit(None).cast("decimal(38,0)").alias("revenue"), "distance"))
     return (revenue.unionByName(distance)
             .agg(F.sum("revenue").cast("bigint").alias("revenue"),
@@ -105,11 +105,15 @@ def profit_margin(lines: DataFrame, raw_deliveries: DataFrame, names: DataFrame,
     cost = (F.col("km") * F.lit(per_km).cast("decimal(10,5)")).cast("decimal(20,5)")
     out = totals.select(F.col("revenue"), cost.alias("runner_cost"))
     out = out.withColumn("net", (F.col("revenue") - F.col("runner_cost")).cast("decimal(20,5)"))
-    pct = lambda c: C.round_ratio(C.decimal_units(c, 5) * 100,
-                                  F.col("revenue").cast("decimal(38,0)") * 100000, 1)
     return out.select("revenue", "runner_cost", "net",
-                      pct("net").cast("decimal(10,1)").alias("margin_pct"),
-                      pct("runner_cost").cast("decimal(10,1)").alias("cost_pct"))
+                      _percent_of_revenue("net").cast("decimal(10,1)").alias("margin_pct"),
+                      _percent_of_revenue("runner_cost").cast("decimal(10,1)").alias("cost_pct"))
+
+
+def _percent_of_revenue(amount: str):
+    """100 * amount / revenue, rounded half away from zero to 1 place (amount has 5 places)."""
+    return C.round_ratio(C.decimal_units(amount, 5) * 100,
+                         F.col("revenue").cast("decimal(38,0)") * 100000, 1)
 
 
 def daily_revenue(lines: DataFrame, raw_deliveries: DataFrame, names: DataFrame,
