@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import columns as C
 from orderlens.operators.quantiles import exact_median
 from orderlens.plans.deliveries import deliveries, order_sizes
+from orderlens.sources.storage import shared_root
 from orderlens.sources.tables import open_tables
 
 MICROS_PER_MINUTE = C.MICROS_PER_MINUTE
@@ -213,7 +214,10 @@ def delivery_outliers(lines: DataFrame, raw_deliveries: DataFrame, factor: float
              .select("order_id", F.lit("prep_time").alias("metric"),
                      F.col("pizza_count").alias("size"),
                      (F.col("prep_micros") / float(MICROS_PER_MINUTE)).alias("value")))
-    values = speeds.unionByName(preps)
+    # Several passes read the values; checkpointing them to the shared folder
+    # computes the joins and parsing once and cuts the lineage.
+    shared_root(d.sparkSession)
+    values = speeds.unionByName(preps).checkpoint()
     base = exact_median(values, "value", ["metric", "size"], alias="baseline").select(
         F.col("metric").alias("b_metric"), F.col("size").alias("b_size"), "baseline")
     matched = values.join(base, (values.metric == base.b_metric)
