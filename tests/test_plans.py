@@ -88,3 +88,10 @@ def test_repartitioning_changes_nothing(spark, odd, parts):
     shuffled = couriers.avg_customer_distance(t.customer_orders.repartition(parts),
                                               t.runner_orders.repartition(parts))
     assert sorted(tuple(r) for r in shuffled.collect()) == base
+
+
+def test_every_query_has_a_job():
+    from orderlens.jobs import all_jobs
+    from orderlens.plans.oracle import oracle_queries
+    assert set(oracle_queries()) <= set(all_jobs())
+    assert len(all_jobs()) == 83
