@@ -46,6 +46,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "orderlens", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its success marker is there)."""
+    return exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a scan of what was written.
 

@@ -2,19 +2,24 @@
 
 * ``check_constraint`` rejects a whole batch before anything is written when
   any row makes the predicate FALSE (NULL passes, as a SQL CHECK does).
-* ``append_batch`` appends a batch as its own ``load_batch`` partition with
-  dynamic partition overwrite: a retried batch replaces its earlier attempt
-  instead of adding its rows twice, and one batch can be read back alone.
+* ``append_batch`` appends a batch as its own ``load_batch`` partition
+  folder. A batch whose folder was already written completely is skipped,
+  so a retried or replayed batch is never counted twice and nothing written
+  earlier is deleted; one batch can also be read back alone.
 * ``create_namespace`` / ``create_typed_table`` / ``append_rows`` declare
   catalog tables with explicit types and insert rows cast to those types.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.sources.storage import committed, exists
+
 BATCH_COLUMN = "load_batch"
 
 
@@ -36,22 +41,28 @@ def check_constraint(df: DataFrame, predicate: Column, name: str) -> None:
         raise ConstraintViolation(f"constraint {name} failed; the batch was not written")
 
 
-def append_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
-    """Append ``df`` to the table at ``path`` as partition ``load_batch=batch_id``.
+def append_batch(df: DataFrame, path: str, batch_id: str | int) -> bool:
+    """Append ``df`` to the table at ``path`` as folder ``load_batch=<batch_id>``.
 
-    Writing the same batch id again replaces that partition only, so a
-    retried or replayed batch is never counted twice.
+    The batch is written into its own folder, which becomes visible only
+    when the write commits; if that folder is already committed (a retry or
+    replay of the same batch) nothing is written. Returns whether rows were
+    written.
     """
-    (df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN)
-     .parquet(path))
+    folder = os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
+    if committed(df.sparkSession, folder):
+        return False
+    # A crashed attempt leaves only Spark's uncommitted staging files behind,
+    # which readers ignore and the next commit clears; appending is safe.
+    df.write.mode("append").parquet(folder)
+    return True
 
 
 def read_batches(spark: SparkSession, path: str, schema: str,
                  batch_id: str | int | None = None) -> DataFrame:
     """The table at ``path`` (one batch when ``batch_id`` is given), batch column dropped."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(f"{schema}, {BATCH_COLUMN} string").parquet(path)
     if batch_id is not None:
         df = df.where(F.col(BATCH_COLUMN) == str(batch_id))

@@ -9,10 +9,11 @@ resumes where it left off:
 * appended tables use the Parquet file sink, whose commit log makes each
   batch visible exactly once even if the batch is retried;
 * running totals keep their state in the state store, and each batch writes
-  a complete snapshot of the totals under its batch number, so a replayed
-  batch rewrites the same snapshot;
-* split outputs (valid and quarantined ratings) are written per batch with
-  partition overwrite, so a replay replaces instead of duplicating.
+  a complete snapshot of the totals under its batch number; a replayed
+  batch whose snapshot is already committed writes nothing;
+* split outputs (valid and quarantined ratings) are written per batch into
+  folders named by the batch number; a replayed batch whose folders are
+  already committed writes nothing.
 
 Late rows (older timestamps arriving after newer ones) are counted like any
 other: none of these results is windowed by event time, so no watermark
