@@ -153,3 +153,14 @@ def test_stream_ratings_quarantine_replay(spark, tiny):
     kept = streaming.stream_ratings_quarantine(spark, source, table, quarantine, cp)
     diverted = read_batches(spark, quarantine, SCHEMAS["runner_ratings"])
     assert sorted(bag(kept) + bag(diverted), key=repr) == bag(raw)
+
+
+def test_batch_append_after_a_crashed_attempt(spark, tiny):
+    from orderlens.sources.writers import append_batch
+    ratings = read_table(spark, tiny, "runner_ratings")
+    table = os.path.join(scratch(), "ratings")
+    # A crashed attempt leaves only uncommitted staging files in the batch folder.
+    os.makedirs(os.path.join(table, "load_batch=7", "_temporary", "0"))
+    assert append_batch(ratings, table, 7)
+    assert not append_batch(ratings, table, 7)
+    assert len(bag(read_batches(spark, table, SCHEMAS["runner_ratings"]))) == ratings.count()
