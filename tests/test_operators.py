@@ -132,3 +132,16 @@ def test_approx_duration_quantiles_rank_error(spark, odd):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == getattr(got[runner], field)]
             assert any(abs(r - target) <= max(1, 0.01 * n) for r in ranks)
+
+
+def test_exact_median_when_the_bracket_misses(spark):
+    rng = random.Random(11)
+    rows = [("a", rng.expovariate(1.0)) for _ in range(5000)] + [("b", float(v)) for v in range(7)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    # A zero-width bracket from a coarse sketch misses the exact middle,
+    # so the full ranking of those groups must take over.
+    got = {r.g: r.median for r in exact_median(df, "v", ["g"], accuracy=1, spread=0.0).collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        groups[g].append(v)
+    assert got == {g: float(np.median(vs)) for g, vs in groups.items()}
