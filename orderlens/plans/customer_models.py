@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ids import dense_ids
 from orderlens.plans.loyalty import members_enrolled, menu_items
+from orderlens.sources.storage import shared_root
 from orderlens.sources.tables import open_tables
 
 AS_OF = "2023-01-01"
@@ -76,8 +77,9 @@ def loyalty_churn_prediction(purchases: DataFrame, menu: DataFrame, members: Dat
     window = (F.col("order_date") >= F.lit(past).cast("date")) & (F.col("order_date") < F.lit(as_of).cast("date"))
     came_back = (purchases.where(window).select("customer_id").distinct()
                  .withColumn("returned", F.lit(True)))
+    shared_root(purchases.sparkSession)
     train = (train.join(came_back, "customer_id", "left")
-             .withColumn("label", F.col("returned").isNull().cast("double")))
+             .withColumn("label", F.col("returned").isNull().cast("double"))).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
@@ -94,7 +96,8 @@ def customer_segments_kmeans(purchases: DataFrame, menu: DataFrame, members: Dat
     Features are standardised so no single scale dominates the distance.
     Returns each customer's segment with the profile it was assigned from.
     """
-    profile = customer_profile(purchases, menu, members, as_of)
+    shared_root(purchases.sparkSession)
+    profile = customer_profile(purchases, menu, members, as_of).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
@@ -114,7 +117,8 @@ def next_product_recommendation(purchases: DataFrame, menu: DataFrame, k: int =
     units = (purchases.join(menu.select("product_id"), "product_id", "left_semi")
              .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("units")))
     users = dense_ids(units, "customer_id", "user")
-    ratings = units.join(users, "customer_id")
+    shared_root(purchases.sparkSession)
+    ratings = units.join(users, "customer_id").checkpoint()
     als = ALS(userCol="user", itemCol="product_id", ratingCol="units", implicitPrefs=True,
               rank=rank, maxIter=10, regParam=0.05, alpha=1.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)

@@ -15,12 +15,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
 from orderlens.plans.deliveries import deliveries
+from orderlens.sources.storage import shared_root
 from orderlens.sources.tables import open_tables
 
 CUTOFF = "2022-10-01"
@@ -54,6 +55,12 @@ def with_rate(examples: DataFrame, key: str, label: str, name: str,
             .withColumn(name, F.coalesce(F.col(name), F.lit(float(overall)))))
 
 
+def _materialised(examples: DataFrame) -> DataFrame:
+    """Checkpoint model examples once: fitting and scoring read them several times."""
+    shared_root(examples.sparkSession)
+    return examples.checkpoint()
+
+
 def _hour_weekday_encoder():
     return OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"],
                          handleInvalid="keep")
@@ -85,7 +92,7 @@ def predict_cancellation(lines: DataFrame, raw_deliveries: DataFrame) -> DataFra
     outcome = deliveries(raw_deliveries).select(
         "order_id", (~F.col("delivered")).cast("double").alias("label"))
     examples = with_customer_volume(order_features(lines).join(outcome, "order_id"))
-    examples = examples.withColumn("size", F.least(F.col("lines"), F.lit(10)).cast("int"))
+    examples = _materialised(examples.withColumn("size", F.least(F.col("lines"), F.lit(10)).cast("int")))
     encoder = OneHotEncoder(inputCols=["hour", "weekday", "size"],
                             outputCols=["hour_vec", "weekday_vec", "size_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -94,7 +101,7 @@ def predict_cancellation(lines: DataFrame, raw_deliveries: DataFrame) -> DataFra
     pipeline = Pipeline(stages=[
         encoder, assembler,
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=100)])
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=30)])
     model = pipeline.fit(examples.where("is_training"))
     scored = model.transform(examples.where(~F.col("is_training")))
     return scored.select("order_id", _probability("p_cancel"))
@@ -103,8 +110,9 @@ def predict_cancellation(lines: DataFrame, raw_deliveries: DataFrame) -> DataFra
 def predict_delivery_duration(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Predicted trip minutes for delivered orders after the cut-off.
 
-    Gradient-boosted trees on distance, order size and time, with the
-    courier's smoothed mean minutes per km from the training period.
+    A robust (Huber-loss) linear model on distance, the courier's smoothed
+    minutes per km in the training period, order size and the hour and
+    weekday of the order.
     """
     trips = (deliveries(raw_deliveries, "runner_id", "distance", "duration")
              .where(F.col("delivered") & F.col("distance").isNotNull() & F.col("duration").isNotNull())
@@ -113,13 +121,15 @@ def predict_delivery_duration(lines: DataFrame, raw_deliveries: DataFrame) -> Da
     examples = order_features(lines).join(trips, "order_id")
     pace = F.when(F.col("distance") > 0, F.col("label") / F.col("distance"))
     examples = with_rate(examples.withColumn("pace", pace), "runner_id", "pace", "runner_pace")
+    examples = _materialised(
+        examples.withColumn("paced_distance", F.col("distance") * F.col("runner_pace")))
     assembler = VectorAssembler(
-        inputCols=["distance", "runner_pace", "lines", "pizzas", "hour", "weekday"],
-        outputCol="features", handleInvalid="keep")
+        inputCols=["distance", "paced_distance", "runner_pace", "lines", "pizzas", "hour_vec",
+                   "weekday_vec"], outputCol="features")
     pipeline = Pipeline(stages=[
-        assembler,
-        GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxIter=40, maxDepth=5, seed=7)])
+        _hour_weekday_encoder(), assembler,
+        LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=50,
+                         regParam=0.0)])
     model = pipeline.fit(examples.where("is_training"))
     scored = model.transform(examples.where(~F.col("is_training")))
     return scored.select("order_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_minutes"))
@@ -144,14 +154,14 @@ def predict_low_rating(lines: DataFrame, raw_deliveries: DataFrame, ratings: Dat
                 .withColumn("minutes", F.coalesce(F.col("duration").cast("double"), F.lit(0.0)))
                 .withColumn("speed", F.coalesce(F.col("km") / F.nullif(F.col("minutes"), F.lit(0.0)),
                                                 F.lit(0.0))))
-    examples = with_rate(examples, "runner_id", "label", "runner_rate")
+    examples = _materialised(with_rate(examples, "runner_id", "label", "runner_rate"))
     assembler = VectorAssembler(
         inputCols=["hour_vec", "weekday_vec", "lines", "pizzas", "changed", "cancelled", "prep",
                    "no_pickup", "km", "minutes", "speed", "runner_rate"], outputCol="raw_features")
     pipeline = Pipeline(stages=[
         _hour_weekday_encoder(), assembler,
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)])
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30)])
     model = pipeline.fit(examples.where("is_training"))
     scored = model.transform(examples.where(~F.col("is_training")))
     return scored.select("order_id", _probability("p_low"))
