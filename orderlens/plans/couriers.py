@@ -183,8 +183,9 @@ def delivery_report(lines: DataFrame, raw_deliveries: DataFrame, ratings: DataFr
     """
     rated = (ratings.where(F.col("rating").isNull() | F.col("rating").between(1, 5))
              .select("order_id", "rating").distinct())
-    per_order = (lines.groupBy("order_id", "customer_id")
-                 .agg(F.min("order_time").alias("order_time"),
+    per_order = (lines.groupBy("order_id")
+                 .agg(F.min("customer_id").alias("customer_id"),
+                      F.min("order_time").alias("order_time"),
                       F.count("pizza_id").alias("total_pizzas")))
     d = deliveries(raw_deliveries, "runner_id", "pickup_time", "distance", "duration")
     rows = rated.join(d, "order_id").join(per_order, "order_id")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from orderlens.functions import columns as C
 
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
-LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 
 
 def clean_lines(raw_lines: DataFrame) -> DataFrame:

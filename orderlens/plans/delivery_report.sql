@@ -10,8 +10,9 @@ WITH deliveries AS (
 ),
 rated AS (SELECT DISTINCT order_id, rating FROM runner_ratings WHERE rating IS NULL OR rating BETWEEN 1 AND 5),
 placed AS (
-    SELECT order_id, customer_id, MIN(order_time) AS order_time, COUNT(pizza_id) AS total_pizzas
-    FROM customer_orders GROUP BY order_id, customer_id
+    SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time,
+        COUNT(pizza_id) AS total_pizzas
+    FROM customer_orders GROUP BY order_id
 ),
 x AS (
     SELECT p.customer_id, r.order_id, d.runner_id, r.rating, p.order_time, d.pickup_time,
