@@ -11,13 +11,19 @@ basket sizes. Only the non-zero cells leave the task, and a grouped sum
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's batch functions with the tasks (pickled by value), so
+# executors run them without needing this library on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COUNT_SCHEMA = "item_a int, item_b int, n long"
 
 
