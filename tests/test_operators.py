@@ -145,3 +145,45 @@ def test_exact_median_when_the_bracket_misses(spark):
     for g, v in rows:
         groups[g].append(v)
     assert got == {g: float(np.median(vs)) for g, vs in groups.items()}
+
+
+def test_dense_ids_are_consecutive_and_unique(spark):
+    from orderlens.operators.ids import dense_ids
+    keys = spark.createDataFrame([(f"c{i % 997}",) for i in range(5000)], "k string")
+    ids = dense_ids(keys, "k", buckets=16).collect()
+    assert len(ids) == 997
+    assert sorted(r.id for r in ids) == list(range(997))
+    assert len({r.k for r in ids}) == 997
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from orderlens.operators.broadcast import broadcast_if_small
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(5000).select((F.col("id") % 10).alias("k"))
+    assert "broadcast" in str(facts.join(broadcast_if_small(small, 100), "k")._jdf.queryExecution().logical()).lower()
+    assert "broadcast" not in str(facts.join(broadcast_if_small(big, 100), "k")._jdf.queryExecution().logical()).lower()
+
+
+def test_top_with_ties_and_top_k(spark):
+    from orderlens.operators.ranking import top_k, top_with_ties
+    df = spark.createDataFrame([("a", 5), ("a", 5), ("a", 3), ("a", 1), ("b", 2), ("b", None)], "g string, v int")
+    top2 = sorted((tuple(r) for r in top_with_ties(df, "g", F.col("v").desc_nulls_last(), k=2).collect()),
+                  key=repr)
+    assert top2 == sorted([("a", 5), ("a", 5), ("b", None), ("b", 2)], key=repr)
+    assert [tuple(r) for r in top_k(df, [F.col("v").desc_nulls_last(), F.col("g")], 2).collect()] == [("a", 5), ("a", 5)]
+
+
+def test_as_of_selection_keeps_ties(spark):
+    import datetime as dt
+    from orderlens.operators.asof import first_on_or_after, last_before
+    d = dt.date
+    events = spark.createDataFrame([("x", d(2021, 1, 1), "p"), ("x", d(2021, 1, 5), "q"), ("x", d(2021, 1, 5), "r"),
+                                    ("x", d(2021, 1, 9), "s"), ("y", d(2021, 1, 1), "t")],
+                                   "k string, t date, item string")
+    anchors = spark.createDataFrame([("x", d(2021, 1, 5)), ("y", d(2021, 1, 1)), ("z", d(2021, 1, 1))],
+                                    "k string, a date")
+    after = sorted((r.k, r.item) for r in first_on_or_after(events, anchors, "k", "t", "a").collect())
+    before = sorted((r.k, r.item) for r in last_before(events, anchors, "k", "t", "a").collect())
+    assert after == [("x", "q"), ("x", "r"), ("y", "t")]
+    assert before == [("x", "p")]
