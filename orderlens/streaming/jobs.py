@@ -26,6 +26,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import columns as C
 from orderlens.plans.deliveries import clean_lines
@@ -37,70 +38,92 @@ from orderlens.sources.streams import read_stream
 from orderlens.sources.tables import RATING_SCHEMA, read_table, table_path
 from orderlens.sources.writers import append_batch, read_batches
 
+RUN_TO_END = {"availableNow": True}
 
-def _run(writer, checkpoint: str):
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return (writer.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or RUN_TO_END)).start())
+
+
+def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
-    return query
 
 
-def _complete_totals(totals: DataFrame, result: str, checkpoint: str, schema: str) -> DataFrame:
-    """Keep ``totals`` current: each batch writes the complete result as a snapshot."""
+def _totals_writer(totals: DataFrame, result: str, schema: str):
+    """Each micro-batch writes the complete running totals as a numbered snapshot."""
     snapshots = Snapshots(totals.sparkSession, result, schema)
-    writer = (totals.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: snapshots.write(df, batch_id)))
-    _run(writer, checkpoint)
-    return snapshots.latest()
+    return (totals.writeStream.outputMode("complete")
+            .foreachBatch(lambda df, batch_id: snapshots.write(df, batch_id)))
 
 
 # ---------------------------------------------------------------------------
-# Jobs
+# Streaming queries: start them with any trigger (for example
+# {"processingTime": "1 minute"}) and they keep their results current;
+# the stream_* functions run them to the end of the available input.
 # ---------------------------------------------------------------------------
 
-def stream_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+def start_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
+                            files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Clean order lines as they arrive and append them to the cleaned table."""
     lines = clean_lines(read_stream(spark, source, "customer_orders", files_per_batch))
-    _run(lines.writeStream.format("parquet").option("path", table), checkpoint)
-    return spark.read.parquet(table)
+    return _start(lines.writeStream.format("parquet").option("path", table), checkpoint, trigger)
 
 
-def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, result: str,
-                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Running spend per customer, from streamed purchases and the static menu."""
+def _spend_totals(spark: SparkSession, source: str, menu: DataFrame, files_per_batch: int) -> DataFrame:
     purchases = read_stream(spark, source, "purchases", files_per_batch)
-    totals = (purchases.select("customer_id", "product_id")
-              .join(menu_items(menu).select("product_id", "price"), "product_id")
-              .groupBy("customer_id").agg(F.sum("price").alias("total_sales")))
-    return _complete_totals(totals, result, checkpoint, "customer_id string, total_sales bigint")
+    return (purchases.select("customer_id", "product_id")
+            .join(menu_items(menu).select("product_id", "price"), "product_id")
+            .groupBy("customer_id").agg(F.sum("price").alias("total_sales")))
 
 
-def stream_volume_by_hour(spark: SparkSession, source: str, result: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Pizzas per hour of day, kept current as order lines arrive."""
+SPEND_SCHEMA = "customer_id string, total_sales bigint"
+HOUR_SCHEMA = "order_hour int, total_pizzas bigint"
+RUNNER_SCHEMA = "runner_id bigint, successful_deliveries bigint"
+
+
+def start_customer_spend(spark: SparkSession, source: str, menu: DataFrame, result: str,
+                         checkpoint: str, files_per_batch: int = 1,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Running spend per customer, from streamed purchases and the static menu."""
+    writer = _totals_writer(_spend_totals(spark, source, menu, files_per_batch), result, SPEND_SCHEMA)
+    return _start(writer, checkpoint, trigger)
+
+
+def _hour_totals(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     lines = read_stream(spark, source, "customer_orders", files_per_batch)
-    totals = (lines.groupBy(F.hour("order_time").cast("int").alias("order_hour"))
-              .agg(F.count("pizza_id").alias("total_pizzas")))
-    return _complete_totals(totals, result, checkpoint, "order_hour int, total_pizzas bigint")
+    return (lines.groupBy(F.hour("order_time").cast("int").alias("order_hour"))
+            .agg(F.count("pizza_id").alias("total_pizzas")))
 
 
-def stream_runner_deliveries(spark: SparkSession, source: str, result: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+def start_volume_by_hour(spark: SparkSession, source: str, result: str, checkpoint: str,
+                         files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
+    """Pizzas per hour of day, kept current as order lines arrive."""
+    writer = _totals_writer(_hour_totals(spark, source, files_per_batch), result, HOUR_SCHEMA)
+    return _start(writer, checkpoint, trigger)
+
+
+def _runner_totals(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+    rows = read_stream(spark, source, "runner_orders", files_per_batch)
+    delivered = (rows.where(C.is_delivered("cancellation"))
+                 .select("order_id", "runner_id").dropDuplicates(["order_id"]))
+    return delivered.groupBy("runner_id").agg(F.count(F.lit(1)).alias("successful_deliveries"))
+
+
+def start_runner_deliveries(spark: SparkSession, source: str, result: str, checkpoint: str,
+                            files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Delivered orders per courier, each order counted once despite resent rows.
 
     Deduplication keeps the delivered order ids seen so far in the state
     store, so a resent copy arriving in any later batch is recognised.
     """
-    rows = read_stream(spark, source, "runner_orders", files_per_batch)
-    delivered = (rows.where(C.is_delivered("cancellation"))
-                 .select("order_id", "runner_id").dropDuplicates(["order_id"]))
-    totals = delivered.groupBy("runner_id").agg(F.count(F.lit(1)).alias("successful_deliveries"))
-    return _complete_totals(totals, result, checkpoint,
-                            "runner_id bigint, successful_deliveries bigint")
+    writer = _totals_writer(_runner_totals(spark, source, files_per_batch), result, RUNNER_SCHEMA)
+    return _start(writer, checkpoint, trigger)
 
 
-def stream_ratings_quarantine(spark: SparkSession, source: str, table: str, quarantine: str,
-                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def start_ratings_quarantine(spark: SparkSession, source: str, table: str, quarantine: str,
+                             checkpoint: str, files_per_batch: int = 1,
+                             trigger: dict | None = None) -> StreamingQuery:
     """Append valid ratings and quarantine out-of-range ones as they are submitted."""
     ratings = read_stream(spark, source, "runner_ratings", files_per_batch)
     valid = rating_in_range()
@@ -110,7 +133,41 @@ def stream_ratings_quarantine(spark: SparkSession, source: str, table: str, quar
         append_batch(rows.where(valid), table, batch_id)
         append_batch(rows.where(~valid), quarantine, batch_id)
 
-    _run(ratings.writeStream.foreachBatch(split), checkpoint)
+    return _start(ratings.writeStream.foreachBatch(split), checkpoint, trigger)
+
+
+def stream_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
+                             files_per_batch: int = 1) -> DataFrame:
+    """Run the order-line cleaning to the end of its input; return the cleaned table."""
+    _finish(start_clean_order_lines(spark, source, table, checkpoint, files_per_batch))
+    return spark.read.parquet(table)
+
+
+def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, result: str,
+                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the spend totals to the end of their input; return the current totals."""
+    _finish(start_customer_spend(spark, source, menu, result, checkpoint, files_per_batch))
+    return Snapshots(spark, result, SPEND_SCHEMA).latest()
+
+
+def stream_volume_by_hour(spark: SparkSession, source: str, result: str, checkpoint: str,
+                          files_per_batch: int = 1) -> DataFrame:
+    """Run the hourly volume to the end of its input; return the current counts."""
+    _finish(start_volume_by_hour(spark, source, result, checkpoint, files_per_batch))
+    return Snapshots(spark, result, HOUR_SCHEMA).latest()
+
+
+def stream_runner_deliveries(spark: SparkSession, source: str, result: str, checkpoint: str,
+                             files_per_batch: int = 1) -> DataFrame:
+    """Run the courier delivery counts to the end of their input; return them."""
+    _finish(start_runner_deliveries(spark, source, result, checkpoint, files_per_batch))
+    return Snapshots(spark, result, RUNNER_SCHEMA).latest()
+
+
+def stream_ratings_quarantine(spark: SparkSession, source: str, table: str, quarantine: str,
+                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Run the rating split to the end of its input; return the ratings table."""
+    _finish(start_ratings_quarantine(spark, source, table, quarantine, checkpoint, files_per_batch))
     return read_batches(spark, table, RATING_SCHEMA)
 
 

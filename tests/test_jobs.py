@@ -164,3 +164,23 @@ def test_batch_append_after_a_crashed_attempt(spark, tiny):
     assert append_batch(ratings, table, 7)
     assert not append_batch(ratings, table, 7)
     assert len(bag(read_batches(spark, table, SCHEMAS["runner_ratings"]))) == ratings.count()
+
+
+def test_continuous_hourly_volume(spark, tiny):
+    from orderlens.plans.orders import volume_by_hour
+    from orderlens.sources.snapshots import Snapshots
+    raw = read_table(spark, tiny, "customer_orders")
+    folder = scratch()
+    parts = split_into_files(raw, os.path.join(folder, "parts"), [0, 1, 2])
+    source, result, cp = (os.path.join(folder, n) for n in ("source", "totals", "cp"))
+    stage(parts[:1], source)
+    query = streaming.start_volume_by_hour(spark, source, result, cp,
+                                           trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        stage(parts[1:], source)  # files arriving while the query runs
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    totals = Snapshots(spark, result, streaming.HOUR_SCHEMA).latest()
+    assert bag(totals) == bag(volume_by_hour(raw))
