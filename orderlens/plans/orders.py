@@ -150,21 +150,21 @@ def customer_reorder_gaps(lines: DataFrame) -> DataFrame:
 
     The mean of consecutive gaps telescopes to (last - first) / (orders - 1),
     so it needs no ordering. The longest gap is the larger of the gaps inside
-    each calendar day and the gaps across consecutive days with orders; both
-    are windows over bounded groups (one customer-day, or one customer's
-    days), so a customer with a huge share of all orders is split by day
-    instead of being sorted in a single task.
+    each clock hour and the gaps across consecutive hours with orders; both
+    are windows over bounded groups (one customer-hour, or one customer's
+    hours with orders), so a customer with a huge share of all orders is
+    split by hour instead of being sorted in a single task.
     """
     orders = (lines.groupBy("customer_id", "order_id").agg(F.min("order_time").alias("t"))
-              .withColumn("day", F.to_date("t")))
+              .withColumn("hour", F.date_trunc("hour", "t")))
     micros = C.elapsed_micros
 
-    in_day = Window.partitionBy("customer_id", "day").orderBy("t")
-    inner = (orders.withColumn("gap", micros(F.lag("t").over(in_day), F.col("t")))
-             .groupBy("customer_id", "day")
+    in_hour = Window.partitionBy("customer_id", "hour").orderBy("t")
+    inner = (orders.withColumn("gap", micros(F.lag("t").over(in_hour), F.col("t")))
+             .groupBy("customer_id", "hour")
              .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("first"),
                   F.max("t").alias("last"), F.max("gap").alias("inner_gap")))
-    across = Window.partitionBy("customer_id").orderBy("day")
+    across = Window.partitionBy("customer_id").orderBy("hour")
     per_day = inner.withColumn("cross_gap", micros(F.lag("last").over(across), F.col("first")))
     stats = (per_day.groupBy("customer_id")
              .agg(F.sum("n").alias("orders"),
