@@ -14,10 +14,12 @@ from orderlens.jobs import all_jobs, find_job
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # runtime sizes, coalesces small shuffle partitions and splits skewed ones.
+# The batch runner serves no web page; use Spark's event log to inspect runs.
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
