@@ -312,6 +312,33 @@ def member_enrolments_by_month(members: DataFrame) -> DataFrame:
             .agg(F.count_distinct("customer_id").alias("new_members")))
 
 
+def menu_item_performance(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Per menu product: units sold, revenue, distinct buyers and member share.
+
+    Every menu row is listed (0 units when nothing sold). Revenue is units
+    times price (NULL when the price is). ``member_share`` is the share of
+    units bought by enrolled members on or after their join date, NULL when
+    nothing sold. Purchases are first collapsed per (customer, product,
+    date), so the join with enrolments moves at most one row per customer,
+    product and day.
+    """
+    units = (purchases.groupBy("customer_id", "product_id", "order_date")
+             .agg(F.count(F.lit(1)).alias("units")))
+    flagged = (units.join(members_enrolled(members), "customer_id", "left")
+               .withColumn("member", F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False))))
+    per_product = (flagged.groupBy("product_id")
+                   .agg(F.sum("units").alias("units_sold"),
+                        F.count_distinct("customer_id").alias("buyers"),
+                        F.sum(F.when(F.col("member"), F.col("units")).otherwise(0)).alias("member_units")))
+    return (menu.select("product_id", "product_name", "price")
+            .join(per_product, "product_id", "left")
+            .select("product_id", "product_name",
+                    F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+                    (F.coalesce("units_sold", F.lit(0)) * F.col("price")).cast("bigint").alias("revenue"),
+                    F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
+                    (F.col("member_units") / F.col("units_sold")).alias("member_share")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -396,3 +423,8 @@ def run_member_spend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_member_enrolments_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_enrolments_by_month(open_tables(spark, tables_dir).members)
+
+
+def run_menu_item_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return menu_item_performance(t.purchases, t.menu, t.members)

@@ -94,4 +94,4 @@ def test_every_query_has_a_job():
     from orderlens.jobs import all_jobs
     from orderlens.plans.oracle import oracle_queries
     assert set(oracle_queries()) <= set(all_jobs())
-    assert len(all_jobs()) == 83
+    assert len(all_jobs()) == 84
