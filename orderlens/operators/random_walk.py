@@ -6,11 +6,14 @@ where P(a -> b) is a's link weight to b over its total out-weight, and
 ``dangling`` is the total score of nodes without out-links, which spread
 evenly over all N nodes. Scores sum to 1.
 
-Each iteration is a join of the edge list with the current scores and a
-grouped sum, all in Spark. The only values brought to the driver are two
-numbers per iteration (the change in scores and the dangling mass), used to
-stop and to feed the next iteration. Scores are checkpointed to the shared
-checkpoint folder every few iterations so the lineage stays short.
+Because dangling nodes spread their score uniformly, exactly like the
+teleport term, the scores are proportional to the fixed point of
+y = (1 - d) / N + d * P^T y with dangling rows left empty; that fixed
+point is iterated with joins and grouped sums in Spark, checkpointed to
+the shared checkpoint folder every ``check_every`` iterations (which also
+keeps the lineage short), and normalised to sum to 1 at the end. Only
+one number per checkpoint (the change since the last one) reaches the
+driver, to decide when to stop.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from orderlens.sources.storage import shared_root
 
 
 def walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                tolerance: float = 1e-10, max_iterations: int = 1000,
-                checkpoint_every: int = 5) -> DataFrame:
+                tolerance: float = 1e-10, max_iterations: int = 2000,
+                check_every: int = 10) -> DataFrame:
     """Scores per node.
 
     ``nodes``: column ``node``. ``edges``: columns ``src``, ``dst``,
@@ -40,26 +43,22 @@ def walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     links = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("out")).alias("p"))
              .checkpoint())
-    flags = (nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                        "node", "left")
-             .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-             .checkpoint())
+    teleport = (1.0 - damping) / n
 
-    scores = flags.select("node", F.lit(1.0 / n).alias("score"), "dangling")
-    dangling_mass = flags.agg(F.count_if("dangling")).first()[0] / n
+    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
+    checked = scores
     for iteration in range(1, max_iterations + 1):
         received = (links.join(scores.select(F.col("node").alias("src"), "score"), "src")
                     .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("received")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        updated = (scores.join(received.withColumnRenamed("dst", "node"), "node", "left")
-                   .select("node", "dangling", F.col("score").alias("old"),
-                           (F.lit(base) + damping * F.coalesce("received", F.lit(0.0))).alias("score")))
-        if iteration % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        change, dangling_mass = updated.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))).first()
-        scores = updated.select("node", "score", "dangling")
-        if change < tolerance:
-            break
-    return scores.select("node", "score")
+        scores = (nodes.join(received.withColumnRenamed("dst", "node"), "node", "left")
+                  .select("node", (F.lit(teleport) + damping * F.coalesce("received", F.lit(0.0)))
+                          .alias("score")))
+        if iteration % check_every == 0 or iteration == max_iterations:
+            scores = scores.checkpoint()
+            change = (scores.join(checked.withColumnRenamed("score", "before"), "node")
+                      .agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0])
+            checked = scores
+            if change < tolerance:
+                break
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
