@@ -184,3 +184,20 @@ def test_continuous_hourly_volume(spark, tiny):
         query.stop()
     totals = Snapshots(spark, result, streaming.HOUR_SCHEMA).latest()
     assert bag(totals) == bag(volume_by_hour(raw))
+
+
+def test_typed_tables_coerce_text_and_fill_missing_columns(spark):
+    import datetime as dt
+    import uuid
+    from orderlens.sources.writers import append_rows, create_namespace, create_typed_table
+    namespace = f"typed_{uuid.uuid4().hex[:8]}"
+    create_namespace(spark, namespace, os.path.join(scratch(), "warehouse"))
+    table = create_typed_table(spark, namespace, "purchases", SCHEMAS["purchases"])
+    rows = spark.createDataFrame([("A", "2021-01-01", "1"), ("B", None, "2")],
+                                 "customer_id string, order_date string, product_id string")
+    append_rows(rows, table)
+    append_rows(spark.createDataFrame([("C",)], "customer_id string"), table)
+    stored = sorted((tuple(r) for r in spark.table(table).collect()), key=repr)
+    assert stored == sorted([("A", dt.date(2021, 1, 1), 1), ("B", None, 2), ("C", None, None)], key=repr)
+    assert spark.table(table).schema.simpleString() == \
+        "struct<customer_id:string,order_date:date,product_id:int>"
