@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.plans.deliveries import clean_lines, typed_deliveries, unreadable
 from orderlens.sources.snapshots import KeyedSnapshots
 from orderlens.sources.storage import run_folder, write_table
-from orderlens.sources.streams import read_stream
+from orderlens.sources.streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.tables import (
     CLEAN_DELIVERY_SCHEMA,
     RATING_SCHEMA,
@@ -145,7 +145,7 @@ def load_loyalty_tables(spark: SparkSession, inputs: dict[str, DataFrame], names
 # ---------------------------------------------------------------------------
 
 def upsert_deliveries(spark: SparkSession, source: str, root: str, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge courier rows into a deliveries table keyed by order, batch by batch.
 
     The raw rows are read as a stream in file order, ``files_per_batch``

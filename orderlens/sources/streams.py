@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.tables import SCHEMAS
 
+# Files per micro-batch: large enough that a feed of many files is merged
+# in few batches, each of which rewrites a keyed table at most once.
+FILES_PER_BATCH = 100
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, table: str,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of ``table`` at ``path`` with its declared schema.
 
     New files are taken in arrival order, ``files_per_batch`` per

@@ -34,7 +34,7 @@ from orderlens.plans.loading import rating_in_range
 from orderlens.plans.loyalty import menu_items
 from orderlens.sources.snapshots import Snapshots
 from orderlens.sources.storage import run_folder
-from orderlens.sources.streams import read_stream
+from orderlens.sources.streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.tables import RATING_SCHEMA, read_table, table_path
 from orderlens.sources.writers import append_batch, read_batches
 
@@ -64,7 +64,8 @@ def _totals_writer(totals: DataFrame, result: str, schema: str):
 # ---------------------------------------------------------------------------
 
 def start_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
-                            files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                            files_per_batch: int = FILES_PER_BATCH,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Clean order lines as they arrive and append them to the cleaned table."""
     lines = clean_lines(read_stream(spark, source, "customer_orders", files_per_batch))
     return _start(lines.writeStream.format("parquet").option("path", table), checkpoint, trigger)
@@ -83,7 +84,7 @@ RUNNER_SCHEMA = "runner_id bigint, successful_deliveries bigint"
 
 
 def start_customer_spend(spark: SparkSession, source: str, menu: DataFrame, result: str,
-                         checkpoint: str, files_per_batch: int = 1,
+                         checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
                          trigger: dict | None = None) -> StreamingQuery:
     """Running spend per customer, from streamed purchases and the static menu."""
     writer = _totals_writer(_spend_totals(spark, source, menu, files_per_batch), result, SPEND_SCHEMA)
@@ -97,7 +98,8 @@ def _hour_totals(spark: SparkSession, source: str, files_per_batch: int) -> Data
 
 
 def start_volume_by_hour(spark: SparkSession, source: str, result: str, checkpoint: str,
-                         files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                         files_per_batch: int = FILES_PER_BATCH,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Pizzas per hour of day, kept current as order lines arrive."""
     writer = _totals_writer(_hour_totals(spark, source, files_per_batch), result, HOUR_SCHEMA)
     return _start(writer, checkpoint, trigger)
@@ -111,7 +113,8 @@ def _runner_totals(spark: SparkSession, source: str, files_per_batch: int) -> Da
 
 
 def start_runner_deliveries(spark: SparkSession, source: str, result: str, checkpoint: str,
-                            files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                            files_per_batch: int = FILES_PER_BATCH,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Delivered orders per courier, each order counted once despite resent rows.
 
     Deduplication keeps the delivered order ids seen so far in the state
@@ -122,7 +125,7 @@ def start_runner_deliveries(spark: SparkSession, source: str, result: str, check
 
 
 def start_ratings_quarantine(spark: SparkSession, source: str, table: str, quarantine: str,
-                             checkpoint: str, files_per_batch: int = 1,
+                             checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
                              trigger: dict | None = None) -> StreamingQuery:
     """Append valid ratings and quarantine out-of-range ones as they are submitted."""
     ratings = read_stream(spark, source, "runner_ratings", files_per_batch)
@@ -137,35 +140,35 @@ def start_ratings_quarantine(spark: SparkSession, source: str, table: str, quara
 
 
 def stream_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the order-line cleaning to the end of its input; return the cleaned table."""
     _finish(start_clean_order_lines(spark, source, table, checkpoint, files_per_batch))
     return spark.read.parquet(table)
 
 
 def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, result: str,
-                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the spend totals to the end of their input; return the current totals."""
     _finish(start_customer_spend(spark, source, menu, result, checkpoint, files_per_batch))
     return Snapshots(spark, result, SPEND_SCHEMA).latest()
 
 
 def stream_volume_by_hour(spark: SparkSession, source: str, result: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the hourly volume to the end of its input; return the current counts."""
     _finish(start_volume_by_hour(spark, source, result, checkpoint, files_per_batch))
     return Snapshots(spark, result, HOUR_SCHEMA).latest()
 
 
 def stream_runner_deliveries(spark: SparkSession, source: str, result: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the courier delivery counts to the end of their input; return them."""
     _finish(start_runner_deliveries(spark, source, result, checkpoint, files_per_batch))
     return Snapshots(spark, result, RUNNER_SCHEMA).latest()
 
 
 def stream_ratings_quarantine(spark: SparkSession, source: str, table: str, quarantine: str,
-                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                              checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the rating split to the end of its input; return the ratings table."""
     _finish(start_ratings_quarantine(spark, source, table, quarantine, checkpoint, files_per_batch))
     return read_batches(spark, table, RATING_SCHEMA)
