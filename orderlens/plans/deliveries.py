@@ -12,8 +12,8 @@ delivered nor cancelled.
 Reports join lines to deliveries on ``order_id``. They first reduce the
 lines to what they need per order (count of lines, of pizzas, the order
 time), so the shuffle carries one row per order instead of one per pizza,
-and deliveries are deduplicated with a hash aggregate over only the
-columns the report uses.
+and deliveries are collapsed to one row per order by a hash aggregate on
+``order_id`` whose partitioning the join reuses.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import columns as C
 
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
+MEASURES = ("runner_id", "pickup_time", "distance", "duration")
 
 
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
@@ -66,14 +67,18 @@ def unreadable() -> F.Column:
 def deliveries(raw_deliveries: DataFrame, *columns: str) -> DataFrame:
     """One typed delivery per order: ``order_id``, the given ``columns`` and ``delivered``.
 
-    Resent rows are identical copies, so a hash ``distinct`` over just the
-    columns a report needs collapses them; the scan reads only those
-    columns (plus the cancellation text behind ``delivered``). All columns
-    are returned when none are named.
+    Resent rows are identical copies, so any one of an order's rows stands
+    for it. Grouping by ``order_id`` keeps the result hash-partitioned by
+    order, so a following join with lines aggregated per order needs no
+    further shuffle; the typed columns are fixed-width, which keeps the
+    aggregation a hash aggregation. The scan reads only the named columns
+    (plus the cancellation text behind ``delivered``); by default courier,
+    pickup time, distance and duration.
     """
     typed = typed_deliveries(raw_deliveries).withColumn("delivered", F.col("cancellation").isNull())
-    keep = ["order_id", *(columns or DELIVERY_COLUMNS[1:]), "delivered"]
-    return typed.select(*dict.fromkeys(keep)).distinct()
+    wanted = [c for c in dict.fromkeys(columns or MEASURES) if c not in ("order_id", "delivered")]
+    return (typed.groupBy("order_id")
+            .agg(*[F.any_value(c).alias(c) for c in wanted], F.any_value("delivered").alias("delivered")))
 
 
 def delivered_order_ids(raw_deliveries: DataFrame) -> DataFrame:

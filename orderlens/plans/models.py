@@ -89,7 +89,7 @@ def predict_cancellation(lines: DataFrame, raw_deliveries: DataFrame) -> DataFra
     Uses only the order's lines, its time and the customer's order volume,
     never the courier row's own outcome fields.
     """
-    outcome = deliveries(raw_deliveries).select(
+    outcome = deliveries(raw_deliveries, "runner_id").select(
         "order_id", (~F.col("delivered")).cast("double").alias("label"))
     examples = with_customer_volume(order_features(lines).join(outcome, "order_id"))
     examples = _materialised(examples.withColumn("size", F.least(F.col("lines"), F.lit(10)).cast("int")))

@@ -120,7 +120,7 @@ def customer_order_summary(lines: DataFrame, raw_deliveries: DataFrame) -> DataF
                  .agg(F.count("pizza_id").alias("pizzas"),
                       F.min("order_time").alias("first_time"),
                       F.max("order_time").alias("last_time")))
-    outcome = deliveries(raw_deliveries, "order_id").select("order_id", "delivered")
+    outcome = deliveries(raw_deliveries, "runner_id").select("order_id", "delivered")
     rows = per_order.join(outcome, "order_id", "left")
     return (rows.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("orders"),
