@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
 from orderlens.operators.ranking import top_k
-from orderlens.plans.deliveries import deliveries, delivered_order_ids
+from orderlens.plans.deliveries import deliveries, delivered_lines, delivered_order_ids
 from orderlens.sources.tables import open_tables
 
 
@@ -42,11 +42,14 @@ def deliveries_per_runner(raw_deliveries: DataFrame) -> DataFrame:
 
 
 def delivered_by_item(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
-    """Delivered pizzas per pizza type, unknown types included."""
-    per_order = (lines.where(F.col("pizza_id").isNotNull())
-                 .groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_order.join(delivered_order_ids(raw_deliveries), "order_id", "left_semi")
-            .groupBy("pizza_id").agg(F.sum("n").alias("number_sold")))
+    """Delivered pizzas per pizza type, unknown types included.
+
+    The two needed columns of the lines meet the delivered order ids in one
+    shuffle on ``order_id``; the count per type then combines map-side.
+    """
+    typed = lines.where(F.col("pizza_id").isNotNull()).select("order_id", "pizza_id")
+    return (delivered_lines(typed, raw_deliveries)
+            .groupBy("pizza_id").agg(F.count(F.lit(1)).alias("number_sold")))
 
 
 def items_by_customer(lines: DataFrame) -> DataFrame:
@@ -77,13 +80,11 @@ def _changed(col: str):
 def changes_per_customer(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
     """Per customer: delivered pizzas with a topping change, and without."""
     change = _changed("exclusions") | _changed("extras")
-    per_order = (lines.groupBy("order_id", "customer_id")
-                 .agg(F.count(F.when(change, F.lit(1))).alias("with_changes"),
-                      F.count(F.when(~change, F.lit(1))).alias("no_changes")))
-    return (per_order.join(delivered_order_ids(raw_deliveries), "order_id", "left_semi")
+    flagged = lines.select("order_id", "customer_id", change.alias("changed"))
+    return (delivered_lines(flagged, raw_deliveries)
             .groupBy("customer_id")
-            .agg(F.sum("with_changes").alias("with_changes"),
-                 F.sum("no_changes").alias("no_changes")))
+            .agg(F.count_if(F.col("changed")).alias("with_changes"),
+                 F.count_if(~F.col("changed")).alias("no_changes")))
 
 
 def items_with_both_changes(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:

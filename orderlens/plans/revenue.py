@@ -1,9 +1,9 @@
 """Revenue, courier cost and margin of delivered pizzas.
 
 Prices are fixed per pizza name (exact match); a pizza whose type or name is
-unknown, or whose name has no price, earns nothing. Lines are counted per
-order and pizza type before the join with delivered orders, so only one row
-per (order, type) crosses the shuffle.
+unknown, or whose name has no price, earns nothing. Lines are matched with
+delivered orders in one shuffle on the order id and then counted per pizza
+type with map-side combining.
 
 Totals that mix grains (revenue per line, courier pay per order) are built
 as one union of line-level and order-level contributions followed by a
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.plans.deliveries import deliveries, delivered_order_ids
+from orderlens.plans.deliveries import deliveries, delivered_lines
 from orderlens.sources.tables import open_tables
 
 # Price of each pizza type, in whole currency units, by exact pizza name.
@@ -38,10 +38,12 @@ EXTRA_FEE = 1
 
 def _delivered_by_type(lines: DataFrame, raw_deliveries: DataFrame, *aggs: Column,
                        keys: tuple[str, ...] = ()) -> DataFrame:
-    """Delivered lines reduced to (keys, pizza_id) with the given aggregates."""
-    per_order = lines.groupBy("order_id", *keys, "pizza_id").agg(*aggs)
-    delivered = per_order.join(delivered_order_ids(raw_deliveries), "order_id", "left_semi")
-    return delivered.drop("order_id")
+    """Delivered lines reduced to (keys, pizza_id) with the given aggregates.
+
+    Lines meet the delivered order ids in one shuffle on ``order_id``; the
+    aggregation per pizza type then combines map-side.
+    """
+    return delivered_lines(lines, raw_deliveries).groupBy(*keys, "pizza_id").agg(*aggs)
 
 
 def _price(names: DataFrame, prices: Mapping[str, int]) -> DataFrame:
