@@ -14,7 +14,7 @@ from importlib import resources
 PACKAGES = ("orderlens.plans", "orderlens.streaming")
 
 
-def oracle_queries() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in the query packages."""
     found = {}
     for package in PACKAGES:

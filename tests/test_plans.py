@@ -92,6 +92,6 @@ def test_repartitioning_changes_nothing(spark, odd, parts):
 
 def test_every_query_has_a_job():
     from orderlens.jobs import all_jobs
-    from orderlens.plans.oracle import oracle_queries
-    assert set(oracle_queries()) <= set(all_jobs())
+    from orderlens.plans.result_sql import result_statements
+    assert set(result_statements()) <= set(all_jobs())
     assert len(all_jobs()) == 84
