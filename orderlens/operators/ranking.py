@@ -31,20 +31,29 @@ def top_with_ties(df: DataFrame, keys, order, k: int = 1) -> DataFrame:
     return df.withColumn(rank, F.rank().over(w)).where(F.col(rank) <= k).drop(rank)
 
 
-def rows_at_group_extreme(df: DataFrame, keys, value: str, largest: bool) -> DataFrame:
+def rows_at_group_extreme(df: DataFrame, keys, value: str, largest: bool,
+                          spread_keys: bool = False) -> DataFrame:
     """Rows whose ``value`` equals the largest (or smallest) in their group.
 
-    The same rows as ``top_with_ties`` with k = 1, planned without a window:
-    the per-group extreme is a partial/final aggregate (map-side combine, so
-    a hot key costs one row per partition), and the rows are matched back by
-    a semi join on (keys, value). That join hashes on the value too, which
-    spreads a hot key's rows over many tasks instead of sorting them in one.
-    Rows with a NULL ``value`` never qualify.
+    The same rows as ``top_with_ties`` with k = 1, without a sort. By
+    default the extreme is a window aggregate over the group: no shuffle
+    when the input is already partitioned by ``keys`` (as after a join or
+    aggregation on them), and fine when each group's rows are bounded, as
+    they are after the pre-aggregations used in this library.
+
+    With ``spread_keys`` the extreme is a partial/final aggregate instead,
+    matched back by a semi join on (keys, value): that join hashes on the
+    value too, spreading a very large group over many tasks, at the cost of
+    reading the input twice. Rows with a NULL ``value`` never qualify.
     """
     keys = _cols(keys)
     agg = F.max if largest else F.min
-    best = df.groupBy(*keys).agg(agg(value).alias(value))
-    return df.join(best, [*keys, value], "left_semi")
+    if spread_keys:
+        best = df.groupBy(*keys).agg(agg(value).alias(value))
+        return df.join(best, [*keys, value], "left_semi")
+    extreme = "__extreme"
+    return (df.withColumn(extreme, agg(value).over(Window.partitionBy(*keys)))
+            .where(F.col(value) == F.col(extreme)).drop(extreme))
 
 
 def top_k(df: DataFrame, order, k: int) -> DataFrame:

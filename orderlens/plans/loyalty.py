@@ -12,8 +12,10 @@ Conventions shared by every analysis here:
 
 Plans are written so that a very hot customer code (a house account) never
 lands whole in one task: grouped results use partial aggregation, and
-per-customer selections are matched back by (customer, date) joins rather
-than windows over the raw rows.
+per-customer selections (first date, favourite, as-of purchases) work on
+rows already collapsed per (customer, date, product), whose number per
+customer is bounded by the calendar and the menu, not by how much the
+customer buys.
 """
 
 from __future__ import annotations
