@@ -187,3 +187,20 @@ def test_as_of_selection_keeps_ties(spark):
     before = sorted((r.k, r.item) for r in last_before(events, anchors, "k", "t", "a").collect())
     assert after == [("x", "q"), ("x", "r"), ("y", "t")]
     assert before == [("x", "p")]
+
+
+def test_extreme_rows_both_forms_agree_on_a_hot_key(spark):
+    from orderlens.operators.ranking import rows_at_group_extreme
+    rng = random.Random(2)
+    rows = [("hot", rng.randint(0, 50)) for _ in range(20000)] + \
+           [(f"c{i}", rng.randint(0, 5)) for i in range(3000)] + [("n", None)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    window = sorted((tuple(r) for r in rows_at_group_extreme(df, "k", "v", largest=True).collect()), key=repr)
+    spread = sorted((tuple(r) for r in rows_at_group_extreme(df, "k", "v", largest=True,
+                                                             spread_keys=True).collect()), key=repr)
+    best = {}
+    for k, v in rows:
+        if v is not None:
+            best[k] = max(best.get(k, v), v)
+    expected = sorted(((k, v) for k, v in rows if v is not None and v == best[k]), key=repr)
+    assert window == spread == expected
