@@ -273,19 +273,24 @@ def customer_rfm(purchases: DataFrame, menu: DataFrame, as_of: str = "2023-01-01
 
 
 def monthly_cohort_retention(purchases: DataFrame) -> DataFrame:
-    """Share of each first-purchase month's customers buying N months later."""
+    """Share of each first-purchase month's customers buying N months later.
+
+    Purchases collapse to distinct (customer, month) rows first; a
+    customer's cohort is the earliest of their months (a window over at
+    most one row per month), and a cohort's size is its count of active
+    customers in month 0 (a window over at most one row per month offset).
+    """
     active = (purchases.where(F.col("order_date").isNotNull())
               .select("customer_id", F.trunc("order_date", "month").alias("month"))
               .distinct())
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    since = (active.join(cohorts, "customer_id")
+    since = (active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
              .select("cohort_month",
-                     (F.months_between("month", "cohort_month")).cast("int").alias("months_since")))
+                     F.months_between("month", "cohort_month").cast("int").alias("months_since")))
     counts = since.groupBy("cohort_month", "months_since").agg(
         F.count(F.lit(1)).alias("active_customers"))
-    size = counts.where(F.col("months_since") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size"))
-    return (counts.join(size, "cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (counts.withColumn("cohort_size", size)
             .withColumn("retention", F.col("active_customers") / F.col("cohort_size")))
 
 
