@@ -251,6 +251,36 @@ def approx_duration_quantiles(raw_deliveries: DataFrame, accuracy: int = 10_000)
             .select("runner_id", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def courier_scorecard(raw_deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per courier: workload, success, distance, speed and ratings.
+
+    assigned and delivered count orders (resent rows once); success_pct is
+    100 * delivered / assigned; km sums delivered distance (NULL when none
+    is known); mean_speed_kmh averages distance / duration * 60 over
+    delivered orders with both known and duration > 0; ratings and
+    avg_rating cover ratings from 1 to 5 (identical resubmissions once),
+    attributed through the order's courier row. Both parts are aggregated
+    per courier before they are joined, so the join moves one row per
+    courier.
+    """
+    d = deliveries(raw_deliveries, "runner_id", "distance", "duration")
+    moving = (F.col("delivered") & F.col("distance").isNotNull() & (F.col("duration") > 0))
+    speed = F.col("distance").cast("double") / F.col("duration").cast("double") * 60.0
+    work = (d.groupBy("runner_id")
+            .agg(F.count(F.lit(1)).alias("assigned"),
+                 F.count_if(F.col("delivered")).alias("delivered"),
+                 F.sum(F.when(F.col("delivered"), F.col("distance"))).cast("decimal(18,3)").alias("km"),
+                 F.avg(F.when(moving, speed)).alias("mean_speed_kmh")))
+    rated = (valid_ratings(ratings).join(d.select("order_id", F.col("runner_id").alias("courier")), "order_id")
+             .groupBy(F.col("courier").alias("runner_id"))
+             .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating")))
+    return (work.join(rated, "runner_id", "left")
+            .select("runner_id", "assigned", "delivered",
+                    (F.col("delivered") * 100.0 / F.col("assigned")).alias("success_pct"),
+                    "km", "mean_speed_kmh",
+                    F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"), "avg_rating"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -322,3 +352,8 @@ def run_prep_time_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_duration_quantiles(open_tables(spark, tables_dir).runner_orders)
+
+
+def run_courier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return courier_scorecard(t.runner_orders, t.runner_ratings)

@@ -94,4 +94,4 @@ def test_every_query_has_a_job():
     from orderlens.jobs import all_jobs
     from orderlens.plans.result_sql import result_statements
     assert set(result_statements()) <= set(all_jobs())
-    assert len(all_jobs()) == 84
+    assert len(all_jobs()) == 85
