@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
 from orderlens.operators.broadcast import broadcast_if_small
-from orderlens.plans.deliveries import typed_deliveries, unreadable
+from orderlens.plans.deliveries import deliveries, unreadable
 from orderlens.sources.tables import open_tables
 
 # Leading or trailing white space, or any lower-case letter, in a loyalty code.
@@ -48,11 +48,19 @@ def _list_has_unknown(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 def validate_order_lines(lines: DataFrame, raw_deliveries: DataFrame, names: DataFrame,
                          toppings: DataFrame) -> DataFrame:
-    """Counts of problems in order lines and courier rows, one row per check."""
+    """Counts of problems in order lines and courier rows, one row per check.
+
+    Two passes: the lines joined once with a per-order courier summary
+    (which answers both the missing-courier and the early-pickup checks),
+    and one grouping of identical courier rows (which answers both the
+    repeated-row and the unreadable-value checks).
+    """
     bad = broadcast_if_small(_list_has_unknown(lines, toppings))
-    couriers = raw_deliveries.select("order_id").distinct().withColumn("has_courier", F.lit(True))
     known_type = names.select("pizza_id", F.lit(True).alias("known_type"))
-    flagged = (lines.select("order_id", "pizza_id", "exclusions", "extras")
+    couriers = (deliveries(raw_deliveries, "pickup_time")
+                .withColumn("has_courier", F.lit(True)))
+    early = F.col("delivered") & (F.col("pickup_time") < F.col("order_time"))
+    flagged = (lines.select("order_id", "pizza_id", "exclusions", "extras", "order_time")
                .join(known_type, "pizza_id", "left")
                .join(couriers, "order_id", "left")
                .join(bad.select(F.col("list").alias("exclusions"), F.col("bad").alias("bad_excl")),
@@ -65,24 +73,17 @@ def validate_order_lines(lines: DataFrame, raw_deliveries: DataFrame, names: Dat
         .alias("unknown_pizza_id"),
         F.count_if(F.col("bad_excl").isNotNull() | F.col("bad_extra").isNotNull())
         .alias("unknown_topping"),
-        F.count_if(F.col("has_courier").isNull()).alias("line_without_courier"))
-
-    unparsable = (raw_deliveries.where(unreadable()).select("order_id").distinct()
-                  .agg(F.count(F.lit(1)).alias("unparsable_delivery_value")))
-    times = lines.select("order_id", "order_time").distinct()
-    delivered = (typed_deliveries(raw_deliveries)
-                 .where(F.col("cancellation").isNull() & F.col("pickup_time").isNotNull())
-                 .select("order_id", "pickup_time"))
-    early = (delivered.join(times, "order_id")
-             .where(F.col("pickup_time") < F.col("order_time"))
-             .agg(F.count_distinct("order_id").alias("pickup_before_order")))
+        F.count_if(F.col("has_courier").isNull()).alias("line_without_courier"),
+        F.count_distinct(F.when(early, F.col("order_id"))).alias("pickup_before_order"))
+
+    copies = raw_deliveries.groupBy(*raw_deliveries.columns).agg(F.count(F.lit(1)).alias("copies"))
+    courier_counts = copies.agg(
+        F.sum(F.col("copies") - 1).alias("repeated_courier_row"),
+        F.count_distinct(F.when(unreadable(), F.col("order_id"))).alias("unparsable_delivery_value"))
 
     return (_report(line_counts, ["null_pizza_id", "unknown_pizza_id", "unknown_topping",
-                                  "line_without_courier"])
-            .unionByName(_report(repeated_rows(raw_deliveries, "repeated_courier_row"),
-                                 ["repeated_courier_row"]))
-            .unionByName(_report(unparsable, ["unparsable_delivery_value"]))
-            .unionByName(_report(early, ["pickup_before_order"])))
+                                  "line_without_courier", "pickup_before_order"])
+            .unionByName(_report(courier_counts, ["repeated_courier_row", "unparsable_delivery_value"])))
 
 
 def validate_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
