@@ -126,8 +126,23 @@ def floor_div(n: Column, d: Column) -> Column:
 
 
 def elapsed_micros(start: str | Column, end: str | Column) -> Column:
-    """Microseconds from ``start`` to ``end``; negative when end is earlier."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Microseconds from ``start`` to ``end``; negative when end is earlier.
+
+    Subtracting zone-less timestamps gives an exact day-time interval, whose
+    fields are summed here; ``timestamp_diff`` would pass through the
+    session time zone and shift times inside a daylight-saving gap.
+    """
+    interval = col(end) - col(start)
+    micros = (_interval_part(interval, "DAY") * 86_400_000_000
+              + _interval_part(interval, "HOUR") * 3_600_000_000
+              + _interval_part(interval, "MINUTE") * 60_000_000
+              + _interval_part(interval, "SECOND") * MICROS_PER_SECOND)
+    return micros.cast("bigint")
+
+
+def _interval_part(interval: Column, field: str) -> Column:
+    """One field of a day-time interval (seconds with their fraction)."""
+    return F.extract(F.lit(field), interval).cast("decimal(38,6)")
 
 
 def round_ratio(num: str | Column, den: str | Column, places: int,

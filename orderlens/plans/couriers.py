@@ -191,7 +191,7 @@ def delivery_report(lines: DataFrame, raw_deliveries: DataFrame, ratings: DataFr
     rows = rated.join(d, "order_id").join(per_order, "order_id")
     return rows.select(
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
-        F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time")).alias("prep_seconds"),
+        C.truncating_div(_pickup_micros(), F.lit(C.MICROS_PER_SECOND)).alias("prep_seconds"),
         "duration",
         _speed_units(2).cast("decimal(12,2)").alias("speed_kmh"),
         "total_pizzas")

@@ -95,3 +95,20 @@ def test_every_query_has_a_job():
     from orderlens.plans.result_sql import result_statements
     assert set(result_statements()) <= set(all_jobs())
     assert len(all_jobs()) == 85
+
+
+@pytest.mark.parametrize("name", ["volume_by_hour", "hourly_weekday_heatmap", "avg_pickup_minutes",
+                                  "on_time_rate_by_week", "demand_forecast_hourly", "customer_reorder_gaps",
+                                  "delivery_report", "order_funnel_daily", "daily_revenue"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, tiny, name):
+    from orderlens.jobs import find_job
+    job = find_job(name)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted((tuple(r) for r in job(spark, tiny).collect()), key=repr)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = sorted((tuple(r) for r in job(spark, tiny).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
