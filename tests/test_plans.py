@@ -99,7 +99,9 @@ def test_every_query_has_a_job():
 
 @pytest.mark.parametrize("name", ["volume_by_hour", "hourly_weekday_heatmap", "avg_pickup_minutes",
                                   "on_time_rate_by_week", "demand_forecast_hourly", "customer_reorder_gaps",
-                                  "delivery_report", "order_funnel_daily", "daily_revenue"])
+                                  "delivery_report", "order_funnel_daily", "daily_revenue",
+                                  "prep_time_by_size", "delivery_outliers", "prep_time_per_item",
+                                  "customer_order_summary", "runner_daily_stats", "validate_order_lines"])
 def test_results_do_not_depend_on_the_session_time_zone(spark, tiny, name):
     from orderlens.jobs import find_job
     job = find_job(name)
