@@ -114,3 +114,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, tiny, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == local
+
+
+@pytest.mark.parametrize("name", ["avg_pickup_minutes", "delivery_speed", "profit_margin", "kitchen_tickets",
+                                  "validate_order_lines", "promo_points_by_phase", "signups_per_week",
+                                  "ingredient_usage", "clean_deliveries"])
+def test_results_do_not_depend_on_ansi_mode(spark, tiny, name):
+    from orderlens.jobs import find_job
+    job = find_job(name)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = sorted((tuple(r) for r in job(spark, tiny).collect()), key=repr)
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = sorted((tuple(r) for r in job(spark, tiny).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
