@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
 
-DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
 MEASURES = ("runner_id", "pickup_time", "distance", "duration")
 
 

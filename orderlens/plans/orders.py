@@ -23,15 +23,15 @@ def items_ordered(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count("pizza_id").alias("total_pizzas_ordered"))
 
 
-def unique_customers(lines: DataFrame, key: str = "customer_id") -> DataFrame:
+def unique_customers(lines: DataFrame, key: str = "customer_id",
+                     alias: str = "unique_customers") -> DataFrame:
     """Distinct values of ``key`` over all lines (customers by default)."""
-    alias = "unique_customers" if key == "customer_id" else "unique_orders"
     return lines.agg(F.count_distinct(key).alias(alias))
 
 
 def unique_orders(lines: DataFrame) -> DataFrame:
     """Distinct orders placed, whatever their outcome."""
-    return unique_customers(lines, key="order_id")
+    return unique_customers(lines, key="order_id", alias="unique_orders")
 
 
 def deliveries_per_runner(raw_deliveries: DataFrame) -> DataFrame:
