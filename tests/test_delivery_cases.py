@@ -179,3 +179,24 @@ def test_registration_before_anchor_and_sunday(spark):
     lines = spark.createDataFrame([(1, 1, 1, None, None, dt.datetime(2021, 3, 7, 10, 0))],
                                   SCHEMAS["customer_orders"])
     assert rows(A.volume_by_weekday(lines)) == [(0, 1)]
+
+
+def test_empty_inputs(spark):
+    lines = spark.createDataFrame([], SCHEMAS["customer_orders"])
+    couriers = spark.createDataFrame([], SCHEMAS["runner_orders"])
+    names = spark.createDataFrame([], SCHEMAS["pizza_names"])
+    assert rows(A.items_ordered(lines)) == [(0,)]
+    assert rows(A.unique_customers(lines)) == [(0,)]
+    assert rows(A.items_with_both_changes(lines, couriers)) == [(0,)]
+    assert rows(D.delivered_revenue(lines, couriers, names)) == [(None,)]
+    assert rows(D.revenue_with_extras(lines, couriers, names)) == [(0, 0, 0)]
+    assert rows(B.delivery_time_range(couriers)) == [(None,)]
+    assert rows(A.volume_by_hour(lines)) == []
+    assert rows(B.runner_success_rate(couriers)) == []
+
+
+def test_ties_go_to_the_smallest_order_and_first_topping(spark, shop):
+    lines = spark.createDataFrame([(7, 1, 1, "2", "1", ts(1, 12, 0)), (3, 1, 1, "1", "2", ts(1, 12, 0))],
+                                  SCHEMAS["customer_orders"])
+    assert rows(A.largest_order(lines)) == [(3, 1)]
+    assert rows(I.top_extra(lines, shop["toppings"])) == [("BBQ Sauce", 1)]

@@ -122,3 +122,30 @@ def test_null_price_and_unknown_products(spark):
     assert rows(L.customer_spend(*frames)) == [("A", 10), ("B", None)]
     assert rows(L.customer_rfm(*frames)) == [
         ("A", d(1, 2), 729, 2, 10), ("B", d(1, 1), 730, 1, 0), ("C", d(1, 1), 730, 1, 0)]
+
+
+def test_repeats_on_the_winning_date_stay_separate_rows(spark):
+    sales = [("M", d(1, 10), 1), ("M", d(1, 10), 1), ("M", d(1, 12), 2),
+             ("M", d(1, 3), 2), ("M", d(1, 3), 2)]
+    frames = (spark.createDataFrame(sales, SCHEMAS["purchases"]),
+              spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15)], SCHEMAS["menu"]),
+              spark.createDataFrame([("M", d(1, 10)), ("M", d(1, 10))], SCHEMAS["members"]))
+    assert rows(L.first_member_purchase(*frames)) == [("M", "sushi"), ("M", "sushi")]
+    assert rows(L.last_premember_purchase(*frames)) == [("M", "curry"), ("M", "curry")]
+    assert rows(L.first_purchases(frames[0], frames[1])) == [("M", "curry")]
+
+
+def test_ties_go_to_the_first_name(spark):
+    sales = [("A", d(1, 1), 2), ("B", d(1, 1), 1)]
+    frames = (spark.createDataFrame(sales, SCHEMAS["purchases"]),
+              spark.createDataFrame([(1, "b dish", 10), (2, "a dish", 15)], SCHEMAS["menu"]))
+    assert rows(L.best_selling_product(*frames)) == [("a dish", 1)]
+
+
+def test_empty_inputs(spark):
+    frames = (spark.createDataFrame([], SCHEMAS["purchases"]),
+              spark.createDataFrame([], SCHEMAS["menu"]),
+              spark.createDataFrame([], SCHEMAS["members"]))
+    assert rows(L.customer_spend(frames[0], frames[1])) == []
+    assert rows(L.promo_points_by_phase(*frames)) == []
+    assert rows(L.best_selling_product(frames[0], frames[1])) == []
