@@ -200,3 +200,16 @@ def test_ties_go_to_the_smallest_order_and_first_topping(spark, shop):
                                   SCHEMAS["customer_orders"])
     assert rows(A.largest_order(lines)) == [(3, 1)]
     assert rows(I.top_extra(lines, shop["toppings"])) == [("BBQ Sauce", 1)]
+
+
+def test_rated_cancelled_order_is_reported_with_empty_times(spark, shop):
+    ratings = spark.createDataFrame([(6, None, 1), (6, None, 1), (1, None, 2), (1, None, 9)],
+                                    SCHEMAS["runner_ratings"])
+    report = {(r.order_id, r.rating): r for r in
+              B.delivery_report(shop["lines"], shop["couriers"], ratings).collect()}
+    assert set(report) == {(6, 1), (1, 2)}
+    cancelled = report[(6, 1)]
+    assert (cancelled.customer_id, cancelled.runner_id, cancelled.pickup_time, cancelled.prep_seconds,
+            cancelled.duration, cancelled.speed_kmh, cancelled.total_pizzas) == (105, 2, None, None, None, None, 1)
+    delivered = report[(1, 2)]
+    assert (delivered.prep_seconds, delivered.speed_kmh) == (615, Decimal("37.50"))
