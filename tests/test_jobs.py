@@ -201,3 +201,17 @@ def test_typed_tables_coerce_text_and_fill_missing_columns(spark):
     assert stored == sorted([("A", dt.date(2021, 1, 1), 1), ("B", None, 2), ("C", None, None)], key=repr)
     assert spark.table(table).schema.simpleString() == \
         "struct<customer_id:string,order_date:date,product_id:int>"
+
+
+def test_stream_spend_resumes_and_matches_batch(spark, tiny):
+    from orderlens.plans.loyalty import customer_spend
+    raw = read_table(spark, tiny, "purchases")
+    menu = read_table(spark, tiny, "menu")
+    folder = scratch()
+    parts = split_into_files(raw, os.path.join(folder, "parts"), [0, 1, 2, 3])
+    source, result, cp = (os.path.join(folder, n) for n in ("source", "totals", "cp"))
+    stage(parts[:3], source)
+    streaming.stream_customer_spend(spark, source, menu, result, cp, files_per_batch=1)
+    stage(parts[3:], source)  # more files arrive while the job is stopped
+    totals = streaming.stream_customer_spend(spark, source, menu, result, cp, files_per_batch=1)
+    assert bag(totals) == bag(customer_spend(raw, menu))
