@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from orderlens.llm import text_arrays as ta
 from orderlens.llm.linear_svm import fit_hinge, fit_sigmoid, sigmoid
+from orderlens.llm.samples import sample_per_label
 
 # Languages by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -143,20 +143,6 @@ def fit_languages(rows: np.ndarray, languages: np.ndarray) -> LanguageModel:
                          {f: separators(members, languages) for f, members in families.items()})
 
 
-def training_rows(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """At most ``per_language`` labelled texts of each language, picked by a hash of the id.
-
-    Each task first keeps its own smallest hashes, so one common language
-    does not gather in a single task.
-    """
-    ranked = labelled.select("doc_id", "text", "lang", F.xxhash64("doc_id").alias("pick"),
-                             F.spark_partition_id().alias("part"))
-    for keys in (["lang", "part"], ["lang"]):
-        order = Window.partitionBy(*keys).orderBy("pick", "doc_id")
-        ranked = ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    return ranked.select("text", "lang")
-
-
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows (doc_id, text, lang) with text and lang present.
 
@@ -176,7 +162,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
                      pa.array([r.astype(np.float16).tobytes() for r in rows], pa.binary())],
                     names=["lang", "features"])
 
-    sample = (training_rows(usable, per_language)
+    sample = (sample_per_label(usable.select("doc_id", "text", "lang"), "lang", per_language)
               .mapInArrow(features, "lang string, features binary")).toPandas()
     if sample.empty:
         raise ValueError("no labelled text to learn languages from")

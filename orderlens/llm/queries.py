@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language
+from orderlens.llm import language, quality
+from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
 
@@ -24,3 +25,15 @@ def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out(F.col("doc_id"))))
     predicted = language.predict_language(docs, model)
     return predicted.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def run_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out third."""
+    docs = read(spark, tables_dir, "documents")
+    labels = (read(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
+              .select("doc_id", F.col("quality").cast("int").alias("good")))
+    labelled = write_table(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id"),
+                           run_folder(spark, "quality_labels"))
+    scored = quality.score_quality(docs, quality.train(labelled))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
