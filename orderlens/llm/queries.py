@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, quality
+from orderlens.llm import language, quality, secret_scan
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
@@ -37,3 +37,22 @@ def run_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, quality.train(labelled))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and places of the certain ones, and all places."""
+    docs = read(spark, tables_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda s: s["kind"] != "learned")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"),
+                        F.sha2(places(certain).cast("binary"), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
