@@ -42,7 +42,7 @@ def indicators(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> np.n
         run = (run[:len(codes) - size] + np.uint32(size + 1)) * np.uint32(0x01000193) ^ codes[size:]
         same = text[:len(run)] == text[size:]
         present[(text[:len(run)] + _columns(run))[same]] = True
-    hashes, owner, _ = ta.words(codes, bounds, table)
+    hashes, owner = ta.words(codes, bounds, table)
     distance = np.zeros(len(hashes), dtype=np.uint32)
     for back in range(min(LOOK_BACK, len(hashes) - 1), 0, -1):
         again = (hashes[back:] == hashes[:-back]) & (owner[back:] == owner[:-back])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, quality, secret_scan
+from orderlens.llm import contamination, language, near_duplicates, quality, secret_scan
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
@@ -56,3 +56,14 @@ def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
                         count("hex").alias("n_hex"),
                         F.sha2(places(certain).cast("binary"), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document; the first document of each group is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers and names."""
+    return contamination.find_contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

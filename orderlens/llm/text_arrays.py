@@ -94,21 +94,23 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     return mixed((prefix[stops] - prefix[starts]) * inverse[starts])
 
 
-def words(codes: np.ndarray, bounds: np.ndarray,
-          table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and start of every word (run of letters and digits, any case)."""
-    kept = folded(codes, table)
-    inside = np.zeros(len(codes) + 2, dtype=bool)
+def word_spans(kept: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and text number of every run of non-zero codes, split where a text ends."""
+    inside = np.zeros(len(kept) + 2, dtype=bool)
     inside[1:-1] = kept != 0
     cuts = np.flatnonzero(inside[1:] != inside[:-1])
     starts, stops = cuts[::2], cuts[1::2]
-    # A word that runs over the end of its text is two words.
-    over = np.setdiff1d(bounds[1:-1], bounds[[0, -1]])
-    over = over[inside[over] & inside[over + 1]] if len(over) else over
+    over = np.unique(bounds[inside[bounds] & inside[bounds + 1]])
     if len(over):
         starts, stops = np.sort(np.append(starts, over)), np.sort(np.append(stops, over))
-    text = np.searchsorted(bounds, starts, side="right") - 1
-    return span_hashes(kept, starts, stops), text, starts
+    return starts, stops, np.searchsorted(bounds, starts, side="right") - 1
+
+
+def words(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word (run of letters and digits, any case)."""
+    kept = folded(codes, table)
+    starts, stops, text = word_spans(kept, bounds)
+    return span_hashes(kept, starts, stops), text
 
 
 def shingles(word_hashes: np.ndarray, text: np.ndarray, n_texts: int,
