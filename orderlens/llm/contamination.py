@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import text_arrays as ta
+from orderlens.llm.bit_maps import bit_map, may_hold
 from orderlens.sources.storage import run_folder, write_table
 
 WINDOW_WORDS = 5
 COVERAGE = 0.8
-FILTER_BITS = 24
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles", "meter", "meters", "metres",
          "mg", "g", "kg", "gram", "grams", "pound", "pounds", "ml", "l", "litre", "litres", "liter", "liters",
          "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month",
@@ -56,15 +56,14 @@ def templates(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray,
 def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> DataFrame:
     """(key, place, window, slots) for the template windows of ``texts`` (key, text).
 
-    ``only`` is a bit map of wanted windows (see ``window_filter``); others
-    are left out where they arise. A text shorter than a window has one.
+    ``only`` is a bit map of wanted windows; others are left out where they
+    arise. A text shorter than a window has one.
     """
     table = ta.word_table()
     units = ta.words(*ta.code_points(UNITS), table)[0]
     wanted = None if only is None else texts.sparkSession.sparkContext.broadcast(only)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if wanted is None else np.frombuffer(wanted.value, dtype=np.uint8)
         for batch in batches:
             rows = batch.column("text").to_pylist()
             for start, stop in ta.text_chunks(rows):
@@ -73,9 +72,8 @@ def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> D
                 counts = np.bincount(text, minlength=stop - start)
                 place = np.arange(len(owner)) - np.searchsorted(owner, owner)
                 at = (np.cumsum(counts) - counts)[owner] + place
-                if bits is not None:
-                    low = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                    keep = (bits[low >> 3] >> (low & 7).astype(np.uint8)) & 1 == 1
+                if wanted is not None:
+                    keep = may_hold(wanted.value, hashes)
                     hashes, owner, place, at = hashes[keep], owner[keep], place[keep], at[keep]
                 span = np.minimum(counts[owner], WINDOW_WORDS)[:, None] > np.arange(WINDOW_WORDS)
                 cells = np.minimum(at[:, None] + np.arange(WINDOW_WORDS), max(len(values) - 1, 0))
@@ -91,16 +89,6 @@ def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> D
             .mapInArrow(windows, f"{key} long, {WINDOW_SCHEMA}"))
 
 
-def window_filter(windows: DataFrame) -> bytes:
-    """Bit map of the low bits of all ``windows``: of fixed size, however many there are."""
-    low = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
-    parts = (windows.select(F.shiftright(low, 5).alias("part"), F.expr("shiftleft(1L, cast(window & 31 as int))").alias("bit"))
-             .groupBy("part").agg(F.bit_or("bit").alias("bits"))).toPandas()
-    words = np.zeros(1 << (FILTER_BITS - 5), dtype="<u4")
-    words[parts["part"].to_numpy(dtype=np.int64)] = parts["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
-    return words.tobytes()
-
-
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, covered, verbatim) for each document that holds a benchmark item.
 
@@ -112,7 +100,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     items = write_table(template_windows(benchmark, "item_id"),
                         f"{run_folder(docs.sparkSession, 'contamination')}/items")
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
-    found = template_windows(docs, "doc_id", only=window_filter(items))
+    found = template_windows(docs, "doc_id", only=bit_map(items, F.col("window")))
     matches = found.withColumnsRenamed({"place": "at", "slots": "filled"}).join(items, "window")
     pairs = F.filter(F.arrays_zip("slots", "filled"), lambda p: p["slots"] != 0)
     copies = (matches.groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
