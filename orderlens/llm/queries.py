@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import contamination, language, near_duplicates, quality, secret_scan
+from orderlens.llm import (contamination, language, near_duplicates, pieces, quality, secret_scan,
+                           token_files)
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
@@ -67,3 +70,20 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers and names."""
     return contamination.find_contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def run_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    coder = pieces.PieceCoder.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = pieces.decode(pieces.encode(read(spark, tables_dir, "documents"), coder), coder)
+    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as token files, read them back and list where each document lies."""
+    folder = run_folder(spark, "token_files")
+    token_files.write_token_files(read(spark, tables_dir, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), f"{folder}/files")
+    documents = write_table(token_files.read_documents(spark, f"{folder}/files"), f"{folder}/documents")
+    return token_files.corpus_positions(documents).select("doc_id", "start", "n_tokens", "ids_crc32")
