@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 # No piece continues over a blank that follows another character.
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-CACHED_WORDS, CACHED_WORD_CHARS, CACHED_PAIRS = 400_000, 40, 1_000_000
+CACHED_WORDS, CACHED_WORD_CHARS, CACHED_PAIRS = 300_000, 40, 600_000
 
 
 @dataclass
@@ -169,15 +169,17 @@ class PieceCoder:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; control pieces vanish, bytes that form no character are replaced."""
-        out = bytearray()
-        for i in ids:
-            if self.ordinary[i]:
-                out += self.pieces[i].encode("utf-8")
-            elif self.first_byte <= i < self.first_byte + 256:
-                out.append(i - self.first_byte)
-        text = out.decode("utf-8", "replace").replace(BLANK, " ")
+        text = b"".join(map(self.plain_bytes.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
+    @cached_property
+    def plain_bytes(self) -> list[bytes]:
+        """What each id stands for in a decoded text."""
+        return self.remembered("plain_bytes", lambda: [
+            piece.replace(BLANK, " ").encode("utf-8") if plain
+            else bytes([i - self.first_byte]) if self.first_byte <= i < self.first_byte + 256 else b""
+            for i, (piece, plain) in enumerate(zip(self.pieces, self.ordinary))])
+
 
 def shared(spark: SparkSession, coder: PieceCoder) -> Callable[[], PieceCoder]:
     """Makes the coder within tasks, around data that each worker receives and extends once."""
@@ -209,8 +211,9 @@ def decode(encoded: DataFrame, coder: PieceCoder) -> DataFrame:
     def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = in_task()
         for batch in batches:
-            lists = batch.column("ids")
-            texts = [coder.decode(ids or []) for ids in lists.to_pylist()]
+            ids = batch.column("ids")
+            bounds, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+            texts = [coder.decode(values[a:b].tolist()) for a, b in zip(bounds, bounds[1:])]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return (encoded.select("doc_id", "text", "ids")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (contamination, language, near_duplicates, pieces, quality, secret_scan,
-                           token_files)
+                           spot_signatures, token_files)
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
@@ -87,3 +87,23 @@ def run_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), f"{folder}/files")
     documents = write_table(token_files.read_documents(spark, f"{folder}/files"), f"{folder}/documents")
     return token_files.corpus_positions(documents).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it changes when a quarter of the text does.
+
+    The edited text ends with the beginning of the next document in place of
+    its own last quarter.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = spot_signatures.fingerprints(docs)
+    marked = spot_signatures.with_next(marked, "doc_id", F.struct("text", "spots"), "next")
+    size = F.char_length("text")
+    changed = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next.text", F.lit(1), changed))
+    compared = spot_signatures.with_signatures(marked.withColumn("edited", edited), "edited", "edited_spots")
+    return compared.select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint", spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
+        spot_signatures.likeness(F.col("spots"), F.col("next.spots")).alias("near_next"))
