@@ -7,23 +7,49 @@ and reads it back, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language
+from orderlens.llm import contamination, language, near_duplicates, pieces, secret_scan
 from orderlens.llm.queries import held_out, read
 from orderlens.sources.storage import run_folder, write_table
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language (null texts and texts without letters)."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without a recognisable language: null texts and texts without a letter."""
     model = language.train(docs.where(~held_out(F.col("doc_id"))))
-    known = (language.predict_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-             .select("doc_id"))
-    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+    rejected = language.predict_language(docs, model).where(F.col("lang_pred") == language.UNDETERMINED)
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the first document of each group of near-duplicates."""
+    groups = near_duplicates.near_duplicate_groups(docs)
+    copies = groups.where("doc_id != group_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    leaks = contamination.find_contaminated(docs, read(spark, tables_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace credentials in the texts; every document stays."""
+    return secret_scan.mask(docs, secret_scan.train(docs))
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Piece ids of every document."""
+    coder = pieces.PieceCoder.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode(docs, coder).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
 
 
-STAGES = [("language", identify_language)]
+STAGES = [("language", keep_known_languages), ("near_duplicates", keep_first_copies),
+          ("benchmark_leaks", drop_benchmark_leaks), ("secrets", mask_secrets), ("piece_ids", encode_pieces)]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (contamination, language, near_duplicates, pieces, quality, secret_scan,
-                           spot_signatures, token_files)
+                           spot_signatures, token_files, web_pages)
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
@@ -107,3 +107,9 @@ def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
         "fingerprint", spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spot_signatures.likeness(F.col("spots"), F.col("next.spots")).alias("near_next"))
+
+
+def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts, comments and other surroundings."""
+    texts = web_pages.extract_text(read(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
