@@ -29,7 +29,7 @@ HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "learned")
 # What the network judges: long tokens with a digit among their first characters or later.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-WORDS = re.compile(r"[A-Za-z0-9+/_=@.-]{7,}")
+WORDS = re.compile(r"[A-Za-z0-9+/_=@.-]{4,}")
 
 BEFORE, VALUE, AFTER = 24, 40, 8
 WIDTH, FILTERS, KERNEL, ALPHABET = BEFORE + VALUE + AFTER, 24, 5, 98
@@ -198,8 +198,9 @@ def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL, recall: float = RE
     """Learn from at most ``per_label`` findings and as many ordinary tokens of ``docs``.
 
     A fifth of them is kept out of the fit. On that part the output becomes a
-    probability, and the threshold is the highest one that still reports the
-    share ``recall`` of its findings. Returns None, so that only patterns
+    probability, and the threshold is set halfway between the highest one that
+    still reports the share ``recall`` of its findings and the most suspicious
+    ordinary token, so that it never costs more findings than that. Returns None, so that only patterns
     report, when the corpus holds fewer than ``LEAST_FINDINGS`` findings.
     """
     sample = sample_per_label(findings_and_words(docs), "secret", per_label).toPandas()
@@ -217,8 +218,11 @@ def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL, recall: float = RE
     network.fit(codes[~kept], labels[~kept])
     margins = network.margins(codes[kept])
     slope, offset = fit_sigmoid(margins, np.where(labels[kept] > 0, 1, -1))
-    scores = np.sort(sigmoid(margins[labels[kept] > 0] * slope + offset))
-    return SecretModel(network, slope, offset, max(0.5, float(scores[int((1 - recall) * len(scores))])))
+    scores = sigmoid(margins * slope + offset)
+    secret = np.sort(scores[labels[kept] > 0])
+    highest = secret[int((1 - recall) * len(secret))]
+    ordinary_top = min(highest, scores[labels[kept] == 0].max(initial=0.0))
+    return SecretModel(network, slope, offset, max(0.5, float(highest + ordinary_top) / 2))
 
 
 def find_spans(texts: list[str], model: SecretModel | None) -> list[list[Span]]:

@@ -37,7 +37,7 @@ SPACES = np.array([*range(33), 0x7F, 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000,
 class KnownWords:
     """Token ids of words met before, by the hash of the word; forgotten when there are too many."""
 
-    def __init__(self, limit: int = 1_500_000):
+    def __init__(self, limit: int = 1_000_000):
         self.limit = limit
         self.hashes = np.zeros(0, dtype=np.uint64)
         self.begins = self.sizes = np.zeros(0, dtype=np.int64)
@@ -55,7 +55,9 @@ class KnownWords:
     def missing(self, hashes: np.ndarray) -> np.ndarray:
         if len(self.hashes) + len(hashes) > self.limit:
             self.__init__(self.limit)
-        return ~np.isin(hashes, self.hashes, assume_unique=True) if len(self.hashes) else np.ones(len(hashes), bool)
+        if not len(self.hashes):
+            return np.ones(len(hashes), dtype=bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] != hashes
 
 
 def encode_texts(texts: list[str], tokenizer: Tokenizer,
@@ -110,16 +112,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, length:
     Every document gets ``end_id`` after its ids; a null text has only that.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        # Each worker adds its tokenizer and the words it has met, and keeps them from task to task.
+        kept = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
     chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
 
     def to_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = None, KnownWords()
+        memory = kept.value
+        if "tokenizer" not in memory:
+            memory |= {"tokenizer": Tokenizer.from_str(memory["definition"]), "known": KnownWords()}
+        tokenizer, known = memory["tokenizer"], memory["known"]
+        id_type = "uint16" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "uint32"
         ids, names, sizes = [], [], []
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            id_type = "uint16" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "uint32"
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for start, stop in ta.text_chunks(texts):
                 found, counts = encode_texts(texts[start:stop], tokenizer, known)
