@@ -60,5 +60,7 @@ def walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             checked = scores
             if change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"scores still changed by {change} after {max_iterations} iterations")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))

@@ -17,17 +17,18 @@ from orderlens.operators.ranking import top_k
 from orderlens.sources.tables import open_tables
 
 
-def visits(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def visits(purchases: DataFrame, menu: DataFrame, every_visit: bool = False) -> DataFrame:
     """One row per visit with at least one menu product: its distinct products.
 
+    With ``every_visit`` visits without one are listed too, with an empty set.
     The set per visit is bounded by the menu, whatever the number of rows.
     """
-    on_menu = menu.select("product_id")
+    on_menu = menu.select("product_id", F.col("product_id").alias("item"))
     return (purchases.where(F.col("order_date").isNotNull())
             .select("customer_id", "order_date", "product_id")
-            .join(on_menu, "product_id", "left_semi")
+            .join(on_menu, "product_id", "left" if every_visit else "inner")
             .groupBy("customer_id", "order_date")
-            .agg(F.array_sort(F.collect_set("product_id")).alias("items")))
+            .agg(F.array_sort(F.collect_set("item")).alias("items")))
 
 
 def approx_top_products(purchases: DataFrame, k: int = 10) -> DataFrame:
@@ -72,12 +73,14 @@ def product_transition_rank(purchases: DataFrame, menu: DataFrame, damping: floa
     Each product of a visit links to each product of the customer's next
     visit; the scores are the stationary distribution of a damped random
     walk over those links. Consecutive visits are paired with a window per
-    customer over their visit dates, which are bounded by the calendar.
+    customer over their visit dates, which are bounded by the calendar. A
+    visit without a menu product links to nothing, nor do its neighbours
+    link across it.
     """
-    baskets = visits(purchases, menu)
+    baskets = visits(purchases, menu, every_visit=True)
     nxt = Window.partitionBy("customer_id").orderBy("order_date")
     steps = (baskets.withColumn("next_items", F.lead("items").over(nxt))
-             .where(F.col("next_items").isNotNull()))
+             .where((F.size("items") > 0) & (F.size("next_items") > 0)))
     links = transition_counts(steps).select(
         F.col("item_a").alias("src"), F.col("item_b").alias("dst"), F.col("n").alias("weight"))
     nodes = baskets.select(F.explode("items").alias("node")).distinct()

@@ -40,9 +40,9 @@ def named_lists(lists: DataFrame, column: str, toppings: DataFrame, out: str) ->
 def recipe_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each recipe's topping names, in recipe order, as one ', '-joined string."""
     listed = named_lists(recipes, "toppings", toppings, "standard_ingredients")
-    return (recipes.join(listed, "toppings")
+    return (recipes.join(listed, "toppings", "left")
             .join(names, "pizza_id")
-            .select("pizza_name", "standard_ingredients"))
+            .select("pizza_name", F.coalesce("standard_ingredients", F.lit("")).alias("standard_ingredients")))
 
 
 def _element_counts(lines: DataFrame, column: str, toppings: DataFrame, out: str) -> DataFrame:
@@ -77,7 +77,7 @@ def ingredient_usage(lines: DataFrame, raw_deliveries: DataFrame, recipes: DataF
         recipes.select("pizza_id", C.id_list("toppings").alias("standard")), "pizza_id", "left")
     excluded = C.id_list("exclusions")
     kept = F.filter(F.coalesce(F.col("standard"), F.array().cast("array<int>")),
-                    lambda t: ~F.array_contains(excluded, t))
+                    lambda t: ~F.coalesce(F.array_contains(excluded, t), F.lit(False)))
     used = with_recipe.select("lines", F.explode(F.concat(kept, C.id_list("extras"))).alias("topping_id"))
     totals = used.groupBy("topping_id").agg(F.sum("lines").alias("times_used"))
     return (toppings.select("topping_id", "topping_name").join(totals, "topping_id", "left")

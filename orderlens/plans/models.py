@@ -50,7 +50,7 @@ def with_rate(examples: DataFrame, key: str, label: str, name: str,
     overall = train.agg(F.avg(label)).first()[0] or 0.0
     per_key = (train.groupBy(key)
                .agg(((F.sum(label) + F.lit(prior_weight * overall)) /
-                     (F.count(F.lit(1)) + F.lit(prior_weight))).alias(name)))
+                     (F.count(label) + F.lit(prior_weight))).alias(name)))
     return (examples.join(per_key, key, "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(float(overall)))))
 
@@ -92,7 +92,10 @@ def predict_cancellation(lines: DataFrame, raw_deliveries: DataFrame) -> DataFra
     outcome = deliveries(raw_deliveries, "runner_id").select(
         "order_id", (~F.col("delivered")).cast("double").alias("label"))
     examples = with_customer_volume(order_features(lines).join(outcome, "order_id"))
-    examples = _materialised(examples.withColumn("size", F.least(F.col("lines"), F.lit(10)).cast("int")))
+    # Each size up to ten on its own, larger ones by doublings, however large.
+    doublings = F.lit(10) + F.ceil(F.log2(F.col("lines") / F.lit(10.0)))
+    size = F.when(F.col("lines") <= 10, F.col("lines")).otherwise(doublings)
+    examples = _materialised(examples.withColumn("size", size.cast("int")))
     encoder = OneHotEncoder(inputCols=["hour", "weekday", "size"],
                             outputCols=["hour_vec", "weekday_vec", "size_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -167,25 +170,27 @@ def predict_low_rating(lines: DataFrame, raw_deliveries: DataFrame, ratings: Dat
     return scored.select("order_id", _probability("p_low"))
 
 
-def demand_forecast_hourly(lines: DataFrame, weeks: int = 8, horizon_hours: int = 168) -> DataFrame:
+def demand_forecast_hourly(lines: DataFrame, half_life_weeks: float = 8.0, horizon_hours: int = 168) -> DataFrame:
     """Forecast order lines per hour for the ``horizon_hours`` after the last order.
 
-    The forecast for an hour is the mean number of lines in the same
-    weekday and hour over the last ``weeks`` weeks, hours without orders
-    counting as zero. The hour slots are generated from the last order
-    time, so the work grows with the history, not with a fixed calendar.
+    The forecast for an hour is the weighted mean number of lines in the same
+    weekday and hour of all past weeks, hours without orders counting as
+    zero. A week's weight halves every ``half_life_weeks`` weeks, so the
+    forecast follows a trend without forgetting quiet or busy seasons.
     """
     hour = F.expr("INTERVAL 1 HOUR")
     hourly = (lines.groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("lines")))
-    last = lines.agg(F.date_trunc("hour", F.max("order_time")).cast("timestamp_ntz").alias("last"))
-    span = F.expr(f"INTERVAL {weeks * 168 - 1} HOURS")
-    slots = last.select(F.explode(F.sequence(F.col("last") - span, F.col("last"), hour)).alias("hour_start"))
+    last = hourly.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last"))
+    slots = last.select("last", F.explode(F.sequence("first", "last", hour)).alias("hour_start"))
+    age = F.floor(F.date_diff("last", "hour_start") / F.lit(7.0))
     history = (slots.join(hourly, "hour_start", "left")
                .select(C.sunday_first_weekday("hour_start").alias("weekday"),
                        F.hour("hour_start").alias("hour"),
-                       F.coalesce("lines", F.lit(0)).alias("lines")))
-    profile = history.groupBy("weekday", "hour").agg(F.avg("lines").alias("forecast_lines"))
+                       F.coalesce("lines", F.lit(0)).alias("lines"),
+                       F.pow(F.lit(0.5), age / F.lit(half_life_weeks)).alias("weight")))
+    profile = history.groupBy("weekday", "hour").agg(
+        (F.sum(F.col("lines") * F.col("weight")) / F.sum("weight")).alias("forecast_lines"))
     ahead = F.expr(f"INTERVAL {horizon_hours} HOURS")
     future = last.select(F.explode(F.sequence(F.col("last") + hour, F.col("last") + ahead, hour))
                          .alias("hour_start"))

@@ -90,8 +90,8 @@ def test_transition_rank_on_real_purchases(spark, tiny):
     on_menu = {r.product_id for r in menu.collect()}
     visits = defaultdict(set)
     for r in purchases.collect():
-        if r.order_date is not None and r.product_id in on_menu:
-            visits[(r.customer_id, r.order_date)].add(r.product_id)
+        if r.order_date is not None:
+            visits[(r.customer_id, r.order_date)] |= {r.product_id} & on_menu
     by_customer = defaultdict(list)
     for (c, day), items in visits.items():
         by_customer[c].append((day, items))
@@ -108,6 +108,15 @@ def test_transition_rank_on_real_purchases(spark, tiny):
     assert all(math.isclose(got[v], expected[v], abs_tol=1e-8) for v in nodes)
 
 
+def test_no_transition_across_a_visit_without_menu_products(spark):
+    day = [dt.date(2022, 1, d) for d in (1, 2, 3)]
+    purchases = spark.createDataFrame([("a", day[0], 1), ("a", day[1], 99), ("a", day[2], 2)],
+                                      "customer_id string, order_date date, product_id int")
+    menu = spark.createDataFrame([(1, "x", 1), (2, "y", 1)], "product_id int, product_name string, price int")
+    scores = [r.score for r in baskets.product_transition_rank(purchases, menu).collect()]
+    assert len(scores) == 2 and math.isclose(scores[0], scores[1])
+
+
 def test_approx_unique_customers_within_five_percent(spark, odd):
     lines = read_table(spark, odd, "customer_orders")
     est = {r.month: r.customers_est for r in orders.approx_unique_customers_by_month(lines).collect()}
