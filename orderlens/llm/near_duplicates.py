@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import text_arrays as ta
-from orderlens.llm.bit_maps import bit_map, may_hold
+from orderlens.llm.bit_maps import bit_map, only_mapped
 from orderlens.llm.components import connected_components
 from orderlens.sources.storage import run_folder, write_table
 
@@ -111,17 +111,6 @@ def hub_links(members: DataFrame) -> DataFrame:
     return shared.select("bucket", "doc_id").join(hubs, "bucket")
 
 
-def only_mapped(docs: DataFrame, bits: bytes) -> DataFrame:
-    """(doc_id, text) of the documents that the bit map may hold."""
-    wanted = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id").to_numpy())))
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(choose, "doc_id long, text string")
-
-
 def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (doc_id, hub) whose sets of shingles have at least this Jaccard similarity."""
     table = ta.word_table()

@@ -77,8 +77,11 @@ def _indicator_batches(batch: pa.RecordBatch, table: np.ndarray) -> Iterator[tup
         yield start, stop, indicators(*ta.code_points(texts[start:stop]), table)
 
 
-def count_ratios(labelled: DataFrame) -> np.ndarray:
-    """Log-ratio of each n-gram's share of good and of poor documents, over all of ``labelled``."""
+def count_ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log-ratio of each n-gram's share of good and of poor documents, over all of ``labelled``.
+
+    Also returns how many poor and good documents there are.
+    """
     table = ta.word_table()
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +102,18 @@ def count_ratios(labelled: DataFrame) -> np.ndarray:
     total = np.zeros((2, FEATURES + 1))
     total[0, sums["feature"]], total[1, sums["feature"]] = sums["poor"], sums["good"]
     share = (total[:, :-1] + 1) / (total[:, -1:] + 2)
-    return np.log(share[1]) - np.log(share[0])
+    return np.log(share[1]) - np.log(share[0]), total[:, -1]
+
+
+def thinned(labelled: DataFrame, sizes: np.ndarray, per_label: int) -> DataFrame:
+    """Rows of ``labelled`` by a hash of their id, somewhat more than ``per_label`` of each label.
+
+    ``sizes`` counts the poor and the good rows. Ranking these few rows
+    afterwards moves few texts, however many are labelled.
+    """
+    steps = 1 << 30
+    poor, good = (int(min(1.0, 1.5 * per_label / max(n, 1)) * steps) for n in sizes)
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < F.when(F.col("good") == 1, good).otherwise(poor))
 
 
 def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
@@ -109,7 +123,7 @@ def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityMode
     ``per_label`` rows of each label; a fifth of those only calibrate the score.
     """
     table = ta.word_table()
-    ratios = count_ratios(labelled)
+    ratios, sizes = count_ratios(labelled)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +133,7 @@ def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityMode
                      pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())],
                     names=["good", "present"])
 
-    sample = (sample_per_label(labelled.select("doc_id", "text", "good"), "good", per_label)
+    sample = (sample_per_label(thinned(labelled.select("doc_id", "text", "good"), sizes, per_label), "good", per_label)
               .mapInArrow(packed, "good int, present binary")).toPandas()
     if sample["good"].nunique() < 2:
         raise ValueError("quality labels of both kinds are needed")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (contamination, language, near_duplicates, pieces, quality, secret_scan,
                            spot_signatures, token_files, web_pages)
+from orderlens.llm.bit_maps import bit_map, only_mapped
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
 
@@ -35,8 +36,9 @@ def run_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     labels = (read(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
               .select("doc_id", F.col("quality").cast("int").alias("good")))
-    labelled = write_table(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(labels, "doc_id"),
-                           run_folder(spark, "quality_labels"))
+    # Only texts with a label are shuffled; the merge join takes the same path at any size.
+    texts = only_mapped(docs, bit_map(labels, F.col("doc_id")))
+    labelled = write_table(texts.join(labels.hint("merge"), "doc_id"), run_folder(spark, "quality_labels"))
     scored = quality.score_quality(docs, quality.train(labelled))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
