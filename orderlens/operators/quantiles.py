@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from orderlens.sources.storage import shared_root
 
 _GROUP = "__group"
+# Parts into which the values of each group are dealt where they meet the group's bracket.
+_PARTS = 64
 
 
 def _pick(ranked, keys_struct: str):
@@ -40,6 +42,29 @@ def _pick(ranked, keys_struct: str):
                  F.max(F.when(holds("k2"), F.col("v"))).alias("v2")))
 
 
+def bracket_counts(data: DataFrame, accuracy: int, spread: float) -> DataFrame:
+    """How often each value near the middle of its group occurs, and how many values are below."""
+    stats = (data.groupBy(_GROUP)
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.percentile_approx("v", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)],
+                                      accuracy).alias("bracket"))
+             .select(_GROUP, "n",
+                     F.col("bracket")[0].alias("lo"), F.col("bracket")[1].alias("hi"),
+                     ((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
+                     (F.col("n") / 2 + 1).cast("bigint").alias("k2")))
+
+    inside = F.col("v").between(F.col("lo"), F.col("hi"))
+    # Joining on the group alone would send each group to one task. Equal
+    # values are counted first, so no single value fills a part either.
+    counted = (data.groupBy(_GROUP, "v").agg(F.count(F.lit(1)).alias("c"))
+               .withColumn("part", F.pmod(F.xxhash64("v"), F.lit(_PARTS))))
+    every_part = F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))
+    return (counted.join(stats.withColumn("part", F.explode(every_part)), [_GROUP, "part"])
+            .groupBy(_GROUP, F.when(inside, F.col("v")).alias("v"))
+            .agg(F.sum("c").alias("c"), F.sum(F.when(F.col("v") < F.col("lo"), F.col("c")).otherwise(0)).alias("below"),
+                 F.first("n").alias("n"), F.first("k1").alias("k1"), F.first("k2").alias("k2")))
+
+
 def exact_median(df: DataFrame, value: str, keys: Sequence[str] = (),
                  accuracy: int = 10_000, alias: str = "median",
                  spread: float | None = None) -> DataFrame:
@@ -56,21 +81,7 @@ def exact_median(df: DataFrame, value: str, keys: Sequence[str] = (),
             .where(F.col("v").isNotNull()))
 
     spread = 3.0 / accuracy if spread is None else spread
-    stats = (data.groupBy(_GROUP)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile_approx("v", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)],
-                                      accuracy).alias("bracket"))
-             .select(_GROUP, "n",
-                     F.col("bracket")[0].alias("lo"), F.col("bracket")[1].alias("hi"),
-                     ((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
-                     (F.col("n") / 2 + 1).cast("bigint").alias("k2")))
-
-    inside = F.col("v").between(F.col("lo"), F.col("hi"))
-    histogram = (data.join(stats, _GROUP)
-                 .groupBy(_GROUP, F.when(inside, F.col("v")).alias("v"))
-                 .agg(F.count(F.lit(1)).alias("c"),
-                      F.count_if(F.col("v") < F.col("lo")).alias("below"),
-                      F.first("n").alias("n"), F.first("k1").alias("k1"), F.first("k2").alias("k2")))
+    histogram = bracket_counts(data, accuracy, spread)
     whole = Window.partitionBy(_GROUP)
     running = Window.partitionBy(_GROUP).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (histogram

@@ -24,10 +24,14 @@ from orderlens.plans.loyalty import members_enrolled, menu_items
 from orderlens.sources.storage import shared_root
 from orderlens.sources.tables import open_tables
 
-AS_OF = "2023-01-01"
 HORIZON_DAYS = 180
 
 
+def day_after_last_purchase(purchases: DataFrame) -> str:
+    """The first day that ``purchases`` say nothing about."""
+    return str(purchases.agg(F.date_add(F.max("order_date"), 1)).first()[0])
+
+
 def customer_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                      as_of: str) -> DataFrame:
     """Per customer, from dated purchases strictly before ``as_of``.
@@ -65,13 +69,15 @@ PROFILE_FEATURES = ["recency", "tenure", "visits", "recent_visits", "log_spend",
 
 
 def loyalty_churn_prediction(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                             as_of: str = AS_OF, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+                             as_of: str | None = None, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Probability that each customer makes no purchase in the ``horizon_days`` after ``as_of``.
 
     The model learns from the previous window: profiles as of
     ``as_of - horizon`` labelled by whether the customer bought again
-    before ``as_of``. It then scores profiles as of ``as_of``.
+    before ``as_of``. It then scores profiles as of ``as_of``, by default the
+    day after the last purchase.
     """
+    as_of = as_of or day_after_last_purchase(purchases)
     past = (dt.date.fromisoformat(as_of) - dt.timedelta(days=horizon_days)).isoformat()
     train = customer_profile(purchases, menu, members, past)
     window = (F.col("order_date") >= F.lit(past).cast("date")) & (F.col("order_date") < F.lit(as_of).cast("date"))
@@ -90,12 +96,14 @@ def loyalty_churn_prediction(purchases: DataFrame, menu: DataFrame, members: Dat
 
 
 def customer_segments_kmeans(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                             k: int = 5, as_of: str = AS_OF, seed: int = 11) -> DataFrame:
+                             k: int = 5, as_of: str | None = None, seed: int = 11) -> DataFrame:
     """Segment customers by visits, spend, product mix and membership with k-means.
 
     Features are standardised so no single scale dominates the distance.
-    Returns each customer's segment with the profile it was assigned from.
+    Returns each customer's segment with the profile it was assigned from, by
+    default that of the day after the last purchase.
     """
+    as_of = as_of or day_after_last_purchase(purchases)
     shared_root(purchases.sparkSession)
     profile = customer_profile(purchases, menu, members, as_of).checkpoint()
     pipeline = Pipeline(stages=[

@@ -4,10 +4,9 @@ Topping lists are text such as '4, 11'. NULL, '' and exactly 'null' are
 empty lists; anything else is split on ', ' into ids, and an element that
 is not a topping id simply matches nothing.
 
-Lines are first reduced to distinct list values with a count: a feed with
-millions of pizzas holds few distinct lists, so exploding, joining to topping
-names and re-assembling happens once per distinct list, and the result is
-joined back (or weighted by the count) without ever regrouping the lines.
+Counts first reduce the lines to distinct list values: a feed with millions of
+pizzas holds few distinct lists, so each is taken apart once and weighted by
+its count.
 """
 
 from __future__ import annotations
@@ -16,33 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.broadcast import broadcast_if_small
 from orderlens.operators.ranking import top_k
 from orderlens.plans.deliveries import delivered_lines
 from orderlens.sources.tables import open_tables
 
 
-def named_lists(lists: DataFrame, column: str, toppings: DataFrame, out: str) -> DataFrame:
-    """Map each distinct list value in ``column`` to its topping names.
+def with_topping_names(df: DataFrame, toppings: DataFrame, **lists: str) -> DataFrame:
+    """``df`` with a column of topping names, joined by ', ', for each ``name=list column``.
 
-    Names keep the list's order and repeats; unknown ids are skipped. Lists
-    with no known topping map to NULL.
+    Names keep the list's order and repeats; unknown ids are skipped. A list
+    without a known topping gives an empty text. The names come from one
+    small map that is read once, so no row is moved.
     """
-    parts = (lists.select(column).where(F.col(column).isNotNull()).distinct()
-             .select(column, F.posexplode(C.id_list(column)).alias("pos", "topping_id")))
-    named = parts.join(toppings.select("topping_id", "topping_name"), "topping_id")
-    return (named.groupBy(column)
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "topping_name"))).alias("_named"))
-            .select(column,
-                    F.array_join(F.transform("_named", lambda x: x["topping_name"]), ", ").alias(out)))
+    entries = F.collect_list(F.struct("topping_id", "topping_name"))
+    names = toppings.where(F.col("topping_id").isNotNull()).agg(F.map_from_entries(entries)).scalar()
+
+    def named(ids: str):
+        found = F.transform(C.id_list(ids), lambda i: F.try_element_at(F.col("_names"), i))
+        return F.array_join(F.filter(found, lambda n: n.isNotNull()), ", ")
+
+    return df.withColumn("_names", names).withColumns({n: named(c) for n, c in lists.items()}).drop("_names")
 
 
 def recipe_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Each recipe's topping names, in recipe order, as one ', '-joined string."""
-    listed = named_lists(recipes, "toppings", toppings, "standard_ingredients")
-    return (recipes.join(listed, "toppings", "left")
-            .join(names, "pizza_id")
-            .select("pizza_name", F.coalesce("standard_ingredients", F.lit("")).alias("standard_ingredients")))
+    return (with_topping_names(recipes, toppings, standard_ingredients="toppings")
+            .join(names, "pizza_id").select("pizza_name", "standard_ingredients"))
 
 
 def _element_counts(lines: DataFrame, column: str, toppings: DataFrame, out: str) -> DataFrame:
@@ -87,8 +85,7 @@ def ingredient_usage(lines: DataFrame, raw_deliveries: DataFrame, recipes: DataF
 
 def _ticket_part(label: str, names: str):
     """``label`` followed by the names, or nothing when no name is known."""
-    present = F.col(names).isNotNull() & (F.col(names) != "")
-    return F.when(present, F.concat(F.lit(label), F.col(names))).otherwise(F.lit(""))
+    return F.when(F.col(names) != "", F.concat(F.lit(label), F.col(names))).otherwise(F.lit(""))
 
 
 def kitchen_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -96,16 +93,11 @@ def kitchen_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) ->
 
     'Smokehouse - Exclude Basil - Extra Rocket, Rocket'. Each part appears
     only when at least one of its ids names a topping; the ticket is NULL
-    when the pizza type is unknown. The name lists are built once per
-    distinct list text and, when that lookup is small, broadcast, so the
-    order lines are never shuffled.
+    when the pizza type is unknown. Order lines are read once and not moved.
     """
-    excl = broadcast_if_small(named_lists(lines, "exclusions", toppings, "excluded"))
-    extra = broadcast_if_small(named_lists(lines, "extras", toppings, "added"))
-    rows = (lines.select("order_id", "pizza_id", "exclusions", "extras")
-            .join(names.select("pizza_id", "pizza_name"), "pizza_id", "left")
-            .join(excl, "exclusions", "left")
-            .join(extra, "extras", "left"))
+    rows = (with_topping_names(lines.select("order_id", "pizza_id", "exclusions", "extras"), toppings,
+                               excluded="exclusions", added="extras")
+            .join(names.select("pizza_id", "pizza_name"), "pizza_id", "left"))
     ticket = F.concat(F.col("pizza_name"), _ticket_part(" - Exclude ", "excluded"),
                       _ticket_part(" - Extra ", "added"))
     return rows.select("order_id", "pizza_id", ticket.alias("ticket"))

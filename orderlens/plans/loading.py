@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.deliveries import clean_lines, typed_deliveries, unreadable
-from orderlens.sources.snapshots import KeyedSnapshots
+from orderlens.sources.snapshots import KeyedTable
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.tables import (
@@ -151,11 +151,12 @@ def upsert_deliveries(spark: SparkSession, source: str, root: str, checkpoint: s
     The raw rows are read as a stream in file order, ``files_per_batch``
     files per batch; each batch is typed as in ``clean_deliveries`` and
     merged: a stored order is replaced, a new one inserted. The stream's
-    checkpoint makes a restart replay an unfinished batch, and the merge of
-    a replayed batch rewrites the same snapshot, so nothing is duplicated.
+    checkpoint makes a restart replay an unfinished batch, and a batch that
+    was merged already changes nothing. Only the ranges of order ids that a
+    batch touches are rewritten.
     Returns the table after the last batch.
     """
-    table = KeyedSnapshots(spark, root, "order_id", CLEAN_DELIVERY_SCHEMA)
+    table = KeyedTable(spark, root, "order_id", CLEAN_DELIVERY_SCHEMA)
     stream = read_stream(spark, source, "runner_orders", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

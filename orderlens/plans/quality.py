@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.broadcast import broadcast_if_small
 from orderlens.plans.deliveries import deliveries, unreadable
 from orderlens.sources.tables import open_tables
 
@@ -33,19 +32,6 @@ def repeated_rows(df: DataFrame, name: str) -> DataFrame:
             .agg(F.sum("extra").alias(name)))
 
 
-def _list_has_unknown(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Distinct topping-list texts holding an element that is not a topping id."""
-    lists = (lines.select(F.col("exclusions").alias("list"))
-             .unionByName(lines.select(F.col("extras").alias("list")))
-             .where(C.is_present("list")).distinct())
-    elements = lists.select("list", F.explode(C.id_list("list")).alias("topping_id"))
-    known = toppings.select("topping_id", F.lit(True).alias("known"))
-    return (elements.join(known, "topping_id", "left")
-            .where(F.col("known").isNull())
-            .select("list").distinct()
-            .withColumn("bad", F.lit(True)))
-
-
 def validate_order_lines(lines: DataFrame, raw_deliveries: DataFrame, names: DataFrame,
                          toppings: DataFrame) -> DataFrame:
     """Counts of problems in order lines and courier rows, one row per check.
@@ -55,24 +41,21 @@ def validate_order_lines(lines: DataFrame, raw_deliveries: DataFrame, names: Dat
     and one grouping of identical courier rows (which answers both the
     repeated-row and the unreadable-value checks).
     """
-    bad = broadcast_if_small(_list_has_unknown(lines, toppings))
+    known = toppings.agg(F.collect_set("topping_id")).scalar()
+    elements = F.concat(C.id_list("exclusions"), C.id_list("extras"))
     known_type = names.select("pizza_id", F.lit(True).alias("known_type"))
     couriers = (deliveries(raw_deliveries, "pickup_time")
                 .withColumn("has_courier", F.lit(True)))
     early = F.col("delivered") & (F.col("pickup_time") < F.col("order_time"))
-    flagged = (lines.select("order_id", "pizza_id", "exclusions", "extras", "order_time")
+    flagged = (lines.select("order_id", "pizza_id", "order_time",
+                            (F.size(F.array_except(elements, known)) > 0).alias("unknown_topping"))
                .join(known_type, "pizza_id", "left")
-               .join(couriers, "order_id", "left")
-               .join(bad.select(F.col("list").alias("exclusions"), F.col("bad").alias("bad_excl")),
-                     "exclusions", "left")
-               .join(bad.select(F.col("list").alias("extras"), F.col("bad").alias("bad_extra")),
-                     "extras", "left"))
+               .join(couriers, "order_id", "left"))
     line_counts = flagged.agg(
         F.count_if(F.col("pizza_id").isNull()).alias("null_pizza_id"),
         F.count_if(F.col("pizza_id").isNotNull() & F.col("known_type").isNull())
         .alias("unknown_pizza_id"),
-        F.count_if(F.col("bad_excl").isNotNull() | F.col("bad_extra").isNotNull())
-        .alias("unknown_topping"),
+        F.count_if("unknown_topping").alias("unknown_topping"),
         F.count_if(F.col("has_courier").isNull()).alias("line_without_courier"),
         F.count_distinct(F.when(early, F.col("order_id"))).alias("pickup_before_order"))
 

@@ -52,9 +52,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` completed (its success marker is there)."""
-    return exists(spark, os.path.join(path, "_SUCCESS"))
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match the glob ``pattern``, in order."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jvm_path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def write_attempt(df: DataFrame, folder: str, *partition_columns: str) -> str:
+    """Write ``df`` to a new sub-folder of ``folder`` and return its path.
+
+    A write that stopped half-way leaves a sub-folder without a success
+    marker, which ``committed_attempts`` ignores; the next attempt starts a
+    sub-folder of its own, so nothing is doubled and nothing need be removed.
+    """
+    path = os.path.join(folder, uuid.uuid4().hex)
+    df.write.partitionBy(*partition_columns).parquet(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """For the name of each folder matching ``pattern``, one completed write in it."""
+    markers = matching(spark, os.path.join(pattern, "*", "_SUCCESS"))
+    attempts = [os.path.dirname(marker) for marker in reversed(markers)]
+    return {os.path.basename(os.path.dirname(attempt)): attempt for attempt in attempts}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

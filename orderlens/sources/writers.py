@@ -3,9 +3,9 @@
 * ``check_constraint`` rejects a whole batch before anything is written when
   any row makes the predicate FALSE (NULL passes, as a SQL CHECK does).
 * ``append_batch`` appends a batch as its own ``load_batch`` partition
-  folder. A batch whose folder was already written completely is skipped,
-  so a retried or replayed batch is never counted twice and nothing written
-  earlier is deleted; one batch can also be read back alone.
+  folder. A batch that was already written completely is skipped and an
+  interrupted write is never read, so a retried or replayed batch counts once
+  and nothing written earlier is deleted; one batch can also be read alone.
 * ``create_namespace`` / ``create_typed_table`` / ``append_rows`` declare
   catalog tables with explicit types and insert rows cast to those types.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlens.sources.storage import committed, exists
+from orderlens.sources.storage import committed_attempts, write_attempt
 
 BATCH_COLUMN = "load_batch"
 
@@ -44,29 +44,25 @@ def check_constraint(df: DataFrame, predicate: Column, name: str) -> None:
 def append_batch(df: DataFrame, path: str, batch_id: str | int) -> bool:
     """Append ``df`` to the table at ``path`` as folder ``load_batch=<batch_id>``.
 
-    The batch is written into its own folder, which becomes visible only
-    when the write commits; if that folder is already committed (a retry or
-    replay of the same batch) nothing is written. Returns whether rows were
-    written.
+    A batch that is already stored completely (a retry or replay) is not
+    written again; what an interrupted attempt left behind is never read.
+    Returns whether rows were written.
     """
     folder = os.path.join(path, f"{BATCH_COLUMN}={batch_id}")
-    if committed(df.sparkSession, folder):
+    if committed_attempts(df.sparkSession, folder):
         return False
-    # A crashed attempt leaves only Spark's uncommitted staging files behind,
-    # which readers ignore and the next commit clears; appending is safe.
-    df.write.mode("append").parquet(folder)
+    write_attempt(df, folder)
     return True
 
 
 def read_batches(spark: SparkSession, path: str, schema: str,
                  batch_id: str | int | None = None) -> DataFrame:
-    """The table at ``path`` (one batch when ``batch_id`` is given), batch column dropped."""
-    if not exists(spark, path):
+    """The table at ``path``, or only the batch ``batch_id`` of it."""
+    batch = "*" if batch_id is None else batch_id
+    stored = committed_attempts(spark, os.path.join(path, f"{BATCH_COLUMN}={batch}"))
+    if not stored:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(f"{schema}, {BATCH_COLUMN} string").parquet(path)
-    if batch_id is not None:
-        df = df.where(F.col(BATCH_COLUMN) == str(batch_id))
-    return df.drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(*stored.values())
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:

@@ -9,8 +9,8 @@ resumes where it left off:
 * appended tables use the Parquet file sink, whose commit log makes each
   batch visible exactly once even if the batch is retried;
 * running totals keep their state in the state store, and each batch writes
-  a complete snapshot of the totals under its batch number; a replayed
-  batch whose snapshot is already committed writes nothing;
+  a complete snapshot of the totals under its batch number, also when it is
+  replayed, so that its state is saved;
 * split outputs (valid and quarantined ratings) are written per batch into
   folders named by the batch number; a replayed batch whose folders are
   already committed writes nothing.

@@ -23,9 +23,9 @@ def scratch() -> str:
 
 
 def split_into_files(df, folder: str, parts: list[int]) -> list[str]:
-    """Write ``df`` as one Parquet folder per part, rows assigned by a stable key."""
+    """Write ``df`` as one Parquet folder per part, rows dealt in turn, so copies of a row part ways."""
     paths = []
-    keyed = df.withColumn("_part", F.abs(F.xxhash64(*df.columns)) % len(parts))
+    keyed = df.coalesce(1).withColumn("_part", F.monotonically_increasing_id() % len(parts))
     for i in parts:
         path = os.path.join(folder, f"part{i}")
         keyed.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
@@ -155,15 +155,68 @@ def test_stream_ratings_quarantine_replay(spark, tiny):
     assert sorted(bag(kept) + bag(diverted), key=repr) == bag(raw)
 
 
+def leave_half_written(df, folder: str) -> None:
+    """Data files in ``folder`` without a success marker, as a write leaves that stops while it commits."""
+    path = os.path.join(folder, "interrupted")
+    df.write.parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+
+
 def test_batch_append_after_a_crashed_attempt(spark, tiny):
     from orderlens.sources.writers import append_batch
     ratings = read_table(spark, tiny, "runner_ratings")
     table = os.path.join(scratch(), "ratings")
-    # A crashed attempt leaves only uncommitted staging files in the batch folder.
-    os.makedirs(os.path.join(table, "load_batch=7", "_temporary", "0"))
+    leave_half_written(ratings, os.path.join(table, "load_batch=7"))
+    assert read_batches(spark, table, SCHEMAS["runner_ratings"]).count() == 0
     assert append_batch(ratings, table, 7)
     assert not append_batch(ratings, table, 7)
-    assert len(bag(read_batches(spark, table, SCHEMAS["runner_ratings"]))) == ratings.count()
+    assert bag(read_batches(spark, table, SCHEMAS["runner_ratings"])) == bag(ratings)
+
+
+@pytest.mark.parametrize("job", ["spend", "hours", "couriers", "upsert"])
+def test_restart_after_a_stop_before_the_commit_record(spark, tiny, job):
+    from orderlens.plans.loyalty import customer_spend
+    from orderlens.plans.orders import deliveries_per_runner, volume_by_hour
+    table = {"spend": "purchases", "hours": "customer_orders"}.get(job, "runner_orders")
+    raw, menu, folder = read_table(spark, tiny, table), read_table(spark, tiny, "menu"), scratch()
+    source, result, cp = (os.path.join(folder, n) for n in ("source", "result", "cp"))
+    stage(split_into_files(raw, os.path.join(folder, "parts"), [0, 1]), source)
+    run, expected = {
+        "spend": (lambda: streaming.stream_customer_spend(spark, source, menu, result, cp, 1),
+                  lambda: customer_spend(raw, menu)),
+        "hours": (lambda: streaming.stream_volume_by_hour(spark, source, result, cp, 1), lambda: volume_by_hour(raw)),
+        "couriers": (lambda: streaming.stream_runner_deliveries(spark, source, result, cp, 1),
+                     lambda: deliveries_per_runner(raw)),
+        "upsert": (lambda: loading.upsert_deliveries(spark, source, result, cp, 1),
+                   lambda: loading.clean_deliveries(raw, os.path.join(folder, "c"), os.path.join(folder, "q"))),
+    }[job]
+    first = bag(run())
+    leave_half_written(raw.limit(5), os.path.join(result, "snapshot=2"))
+    forget_last_commit(cp)
+    assert bag(run()) == first == bag(expected())
+
+
+def test_merging_rewrites_only_touched_ranges(spark):
+    from orderlens.sources.snapshots import KeyedTable
+    table = KeyedTable(spark, os.path.join(scratch(), "t"), "id", "id bigint, v int", range_size=10)
+    table.merge(spark.createDataFrame([(i, 0) for i in range(30)], "id bigint, v int"), 0)
+    before = table.ranges()
+    table.merge(spark.createDataFrame([(12, 1), (12, 1), (45, 1)], "id bigint, v int"), 1)
+    after = table.ranges()
+    assert {r for r in after if after[r] != before.get(r)} == {1, 4}
+    assert bag(table.latest()) == sorted([(i, int(i == 12)) for i in range(30)] + [(45, 1)], key=repr)
+    files = table.latest().inputFiles()
+    assert not any("snapshot=0" in f and "key_range=1" in f for f in files)
+
+
+def test_old_snapshots_of_a_running_job_are_removed(spark):
+    from orderlens.sources.snapshots import Snapshots
+    snapshots = Snapshots(spark, os.path.join(scratch(), "s"), "n int", keep=2)
+    for n in range(4):
+        snapshots.write(spark.createDataFrame([(n,)], "n int"), n)
+    assert [os.path.exists(p.removeprefix("file:")) for p in snapshots.written] == [True, True]
+    assert bag(snapshots.latest()) == [(3,)]
+    assert len(snapshots.latest().inputFiles()) >= 1 and all("snapshot=3" in f for f in snapshots.latest().inputFiles())
 
 
 def test_continuous_hourly_volume(spark, tiny):

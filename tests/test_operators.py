@@ -166,13 +166,18 @@ def test_dense_ids_are_consecutive_and_unique(spark):
     assert len({r.k for r in ids}) == 997
 
 
-def test_broadcast_only_within_the_bound(spark):
-    from orderlens.operators.broadcast import broadcast_if_small
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    facts = spark.range(5000).select((F.col("id") % 10).alias("k"))
-    assert "broadcast" in str(facts.join(broadcast_if_small(small, 100), "k")._jdf.queryExecution().logical()).lower()
-    assert "broadcast" not in str(facts.join(broadcast_if_small(big, 100), "k")._jdf.queryExecution().logical()).lower()
+def test_exact_median_counts_values_before_a_group_meets(spark):
+    """The values of one group are spread over tasks where they are counted, also without broadcasts."""
+    from orderlens.operators import quantiles
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(4000).select(F.when(F.col("id") < 4000, "all").alias("g"), (F.col("id") % 1000).alias("v"))
+        assert quantiles.exact_median(df, "v", ["g"]).first().median == 499.5
+        plan = quantiles.bracket_counts(df.select(F.struct("g").alias("__group"), F.col("v").cast("double").alias("v")),
+                                        10_000, 0.0003)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("Exchange hashpartitioning" in line and "_groupingexpression" in line for line in plan.splitlines())
 
 
 def test_top_with_ties_and_top_k(spark):
