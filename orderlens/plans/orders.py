@@ -189,6 +189,24 @@ def approx_unique_customers_by_month(lines: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est")))
 
 
+def repeat_order_contents(lines: DataFrame) -> DataFrame:
+    """How often each customer orders exactly the same pizzas and toppings again.
+
+    The order of lines and of toppings does not matter. Equal pizzas of an
+    order are counted, then two 64-bit sums over its different pizzas stand
+    for its contents, so that an order of any size takes one short row.
+    """
+    pizza = F.to_json(F.struct("pizza_id", *[F.array_sort(C.split_list(c)).alias(c) for c in ("exclusions", "extras")]))
+    pizzas = lines.groupBy("customer_id", "order_id", pizza.alias("pizza")).agg(F.count(F.lit(1)).alias("units"))
+    contents = (pizzas.groupBy("customer_id", "order_id")
+                .agg(F.bit_xor(F.xxhash64("pizza", "units")).alias("mark"),
+                     F.bit_xor(F.xxhash64("units", F.reverse("pizza"))).alias("second_mark")))
+    return (contents.groupBy("customer_id", "mark", "second_mark").agg(F.count(F.lit(1)).alias("orders"))
+            .groupBy("customer_id").agg(F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("distinct_contents"))
+            .withColumn("repeat_orders", F.col("orders") - F.col("distinct_contents"))
+            .withColumn("repeat_share", F.col("repeat_orders") / F.col("orders")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -265,3 +283,7 @@ def run_customer_reorder_gaps(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_approx_unique_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_unique_customers_by_month(open_tables(spark, tables_dir).customer_orders)
+
+
+def run_repeat_order_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeat_order_contents(open_tables(spark, tables_dir).customer_orders)

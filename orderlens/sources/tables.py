@@ -20,6 +20,7 @@ SCHEMAS: dict[str, str] = {
     # Loyalty programme.
     "purchases": "customer_id string, order_date date, product_id int",
     "menu": "product_id int, product_name string, price int",
+    "menu_prices": "entry_id bigint, product_id int, valid_from date, price int",
     "members": "customer_id string, join_date date",
     # Delivery service.
     "customer_orders": "order_id bigint, customer_id bigint, pizza_id int, exclusions string, "
