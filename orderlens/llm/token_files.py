@@ -70,7 +70,8 @@ def encode_texts(texts: list[str], tokenizer: Tokenizer,
     known = known or KnownWords()
     codes, bounds = ta.code_points(texts)
     cut = np.zeros(len(codes) + 1, dtype=bool)
-    cut[1:-1] = (codes[1:] == 32) & ~np.isin(codes[:-1], SPACES)
+    blanks = np.flatnonzero(codes[1:] == 32)
+    cut[blanks[~np.isin(codes[blanks], SPACES)] + 1] = True
     cut[bounds] = True
     cut[-1] = False
     starts = np.flatnonzero(cut)
