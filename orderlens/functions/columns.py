@@ -140,6 +140,12 @@ def elapsed_micros(start: str | Column, end: str | Column) -> Column:
     return micros.cast("bigint")
 
 
+def plus_minutes(ts: str | Column, minutes: str | Column) -> Column:
+    """``ts`` moved by a decimal number of minutes, exactly and whatever the session time zone."""
+    seconds = (col(minutes) * 60).cast("decimal(18,6)")
+    return col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def _interval_part(interval: Column, field: str) -> Column:
     """One field of a day-time interval (seconds with their fraction)."""
     return F.extract(F.lit(field), interval).cast("decimal(38,6)")

@@ -20,15 +20,15 @@ def _cols(cols: str | Column | Sequence[str | Column]) -> list:
     return list(cols)
 
 
-def top_with_ties(df: DataFrame, keys, order, k: int = 1) -> DataFrame:
-    """Rows whose rank within their ``keys`` group is at most ``k``.
+def top_with_ties(df: DataFrame, keys, order, k: int = 1, rank: str | None = None) -> DataFrame:
+    """Rows whose rank within their ``keys`` group is at most ``k``; ``rank`` names a column to keep it in.
 
     ``order`` is one or more sort Columns (use ``.desc()`` for largest first).
     Rows tied on the order share a rank, so all of them are kept.
     """
     w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
-    rank = "__rank"
-    return df.withColumn(rank, F.rank().over(w)).where(F.col(rank) <= k).drop(rank)
+    ranked = df.withColumn(rank or "__rank", F.rank().over(w)).where(F.col(rank or "__rank") <= k)
+    return ranked if rank else ranked.drop("__rank")
 
 
 def rows_at_group_extreme(df: DataFrame, keys, value: str, largest: bool,

@@ -80,6 +80,16 @@ def deliveries(raw_deliveries: DataFrame, *columns: str) -> DataFrame:
             .agg(*[F.any_value(c).alias(c) for c in wanted], F.any_value("delivered").alias("delivered")))
 
 
+def timed_deliveries(raw_deliveries: DataFrame) -> DataFrame:
+    """(order_id, runner_id, pickup_time, delivered_at) of courier rows with a known pickup and duration.
+
+    Works row for row, so it serves streams too; resent copies stay.
+    """
+    return (typed_deliveries(raw_deliveries)
+            .where("cancellation IS NULL AND pickup_time IS NOT NULL AND duration IS NOT NULL")
+            .select("order_id", "runner_id", "pickup_time", C.plus_minutes("pickup_time", "duration").alias("delivered_at")))
+
+
 def delivered_order_ids(raw_deliveries: DataFrame) -> DataFrame:
     """Distinct ids of delivered orders (only the two columns are shuffled)."""
     return (raw_deliveries.where(C.is_delivered("cancellation"))

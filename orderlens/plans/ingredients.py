@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.ranking import top_k
+from orderlens.operators.ranking import top_k, top_with_ties
 from orderlens.plans.deliveries import delivered_lines
 from orderlens.sources.tables import open_tables
 
@@ -83,6 +83,28 @@ def ingredient_usage(lines: DataFrame, raw_deliveries: DataFrame, recipes: DataF
                     F.coalesce("times_used", F.lit(0)).cast("bigint").alias("times_used")))
 
 
+def topping_swaps(lines: DataFrame, names: DataFrame, toppings: DataFrame, k: int = 5) -> DataFrame:
+    """Each pizza type's ``k`` most common swaps of one topping for another, ties kept.
+
+    A line that excludes one topping and adds a different one holds that
+    swap once, however often it lists them; cancelled orders count.
+    """
+    combos = (lines.where(C.is_present("exclusions") & C.is_present("extras"))
+              .groupBy("pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias("lines")))
+    swaps = (combos.select("pizza_id", "lines", C.id_list("extras").alias("added"),
+                           F.explode(F.array_distinct(C.id_list("exclusions"))).alias("excluded_id"))
+             .select("pizza_id", "lines", "excluded_id", F.explode(F.array_distinct("added")).alias("added_id"))
+             .where("excluded_id != added_id")
+             .groupBy("pizza_id", "excluded_id", "added_id").agg(F.sum("lines").alias("times_swapped")))
+    for side in ("excluded", "added"):
+        swaps = swaps.join(toppings.select(F.col("topping_id").alias(f"{side}_id"),
+                                           F.col("topping_name").alias(f"{side}_name")), f"{side}_id")
+    known = swaps.join(names.select("pizza_id", "pizza_name"), "pizza_id")
+    return (top_with_ties(known, "pizza_id", F.col("times_swapped").desc(), k, rank="rank")
+            .select("pizza_id", "pizza_name", "excluded_id", "excluded_name", "added_id", "added_name",
+                    "rank", "times_swapped"))
+
+
 def _ticket_part(label: str, names: str):
     """``label`` followed by the names, or nothing when no name is known."""
     return F.when(F.col(names) != "", F.concat(F.lit(label), F.col(names))).otherwise(F.lit(""))
@@ -130,3 +152,8 @@ def run_ingredient_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_kitchen_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return kitchen_tickets(t.customer_orders, t.pizza_names, t.pizza_toppings)
+
+
+def run_topping_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return topping_swaps(t.customer_orders, t.pizza_names, t.pizza_toppings)

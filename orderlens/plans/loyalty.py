@@ -21,6 +21,7 @@ customer buys.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -201,6 +202,25 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame,
             .agg(F.sum(earned).cast("bigint").alias("total_points")))
 
 
+def credit_mistyped_codes(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                          rules: PointsRules = DEFAULT_RULES) -> DataFrame:
+    """Purchases and points booked under a mistyped code, with the code that was meant.
+
+    A code is mistyped when it has spaces at an end or lower-case letters
+    (a to z). Each misspelling is a row of its own; ``is_member`` tells whether
+    the intended code is enrolled. Points are those of ``loyalty_points``.
+    """
+    intended = F.translate(F.trim("customer_id"), ascii_lowercase, ascii_uppercase)
+    earned = F.coalesce(F.col("price") * unit_rate(rules), F.lit(0))
+    booked = (counted_purchases(purchases.where(F.col("customer_id") != intended), menu)
+              .groupBy("customer_id", intended.alias("intended_id"))
+              .agg(F.count(F.lit(1)).alias("purchases"), F.sum(earned).cast("bigint").alias("points")))
+    enrolled = members.select(F.col("customer_id").alias("intended_id"), F.lit(True).alias("enrolled")).distinct()
+    return (booked.join(enrolled, "intended_id", "left")
+            .select("customer_id", "intended_id", "purchases", "points",
+                    F.coalesce("enrolled", F.lit(False)).alias("is_member")))
+
+
 def _promotion_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                       rules: PointsRules) -> DataFrame:
     """Per customer: points in the promotion month and whether any purchase counted.
@@ -435,3 +455,8 @@ def run_member_enrolments_by_month(spark: SparkSession, tables_dir: str) -> Data
 def run_menu_item_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return menu_item_performance(t.purchases, t.menu, t.members)
+
+
+def run_credit_mistyped_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return credit_mistyped_codes(t.purchases, t.menu, t.members)

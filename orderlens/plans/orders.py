@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
-from orderlens.operators.ranking import top_k
+from orderlens.operators.ranking import top_k, top_with_ties
 from orderlens.plans.deliveries import deliveries, delivered_lines, delivered_order_ids
 from orderlens.sources.tables import open_tables
 
@@ -189,24 +189,43 @@ def approx_unique_customers_by_month(lines: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_est")))
 
 
-def repeat_order_contents(lines: DataFrame) -> DataFrame:
-    """How often each customer orders exactly the same pizzas and toppings again.
+def order_contents(lines: DataFrame) -> DataFrame:
+    """(customer_id, order_id, order_time, mark, second_mark): orders with equal marks hold the same pizzas.
 
     The order of lines and of toppings does not matter. Equal pizzas of an
     order are counted, then two 64-bit sums over its different pizzas stand
     for its contents, so that an order of any size takes one short row.
+    The time is the latest on the order's lines.
     """
     pizza = F.to_json(F.struct("pizza_id", *[F.array_sort(C.split_list(c)).alias(c) for c in ("exclusions", "extras")]))
-    pizzas = lines.groupBy("customer_id", "order_id", pizza.alias("pizza")).agg(F.count(F.lit(1)).alias("units"))
-    contents = (pizzas.groupBy("customer_id", "order_id")
-                .agg(F.bit_xor(F.xxhash64("pizza", "units")).alias("mark"),
-                     F.bit_xor(F.xxhash64("units", F.reverse("pizza"))).alias("second_mark")))
-    return (contents.groupBy("customer_id", "mark", "second_mark").agg(F.count(F.lit(1)).alias("orders"))
+    pizzas = (lines.groupBy("customer_id", "order_id", pizza.alias("pizza"))
+              .agg(F.count(F.lit(1)).alias("units"), F.max("order_time").alias("order_time")))
+    return (pizzas.groupBy("customer_id", "order_id")
+            .agg(F.max("order_time").alias("order_time"), F.bit_xor(F.xxhash64("pizza", "units")).alias("mark"),
+                 F.bit_xor(F.xxhash64("units", F.reverse("pizza"))).alias("second_mark")))
+
+
+def repeat_order_contents(lines: DataFrame) -> DataFrame:
+    """How often each customer orders exactly the same pizzas and toppings again."""
+    return (order_contents(lines)
+            .groupBy("customer_id", "mark", "second_mark").agg(F.count(F.lit(1)).alias("orders"))
             .groupBy("customer_id").agg(F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("distinct_contents"))
             .withColumn("repeat_orders", F.col("orders") - F.col("distinct_contents"))
             .withColumn("repeat_share", F.col("repeat_orders") / F.col("orders")))
 
 
+def reorder_shortlist(lines: DataFrame, k: int = 3) -> DataFrame:
+    """Each customer's ``k`` most repeated order contents, ties kept, with the latest such order.
+
+    Contents ordered only once are no repeats, so customers without any are absent.
+    """
+    repeated = (order_contents(lines).groupBy("customer_id", "mark", "second_mark")
+                .agg(F.count(F.lit(1)).alias("times_ordered"), F.max(F.struct("order_time", "order_id")).alias("last"))
+                .where("times_ordered > 1"))
+    return (top_with_ties(repeated, "customer_id", F.col("times_ordered").desc(), k, rank="rank")
+            .select("customer_id", F.col("last.order_id").alias("last_order_id"), "rank", "times_ordered"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -287,3 +306,7 @@ def run_approx_unique_customers_by_month(spark: SparkSession, tables_dir: str) -
 
 def run_repeat_order_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_order_contents(open_tables(spark, tables_dir).customer_orders)
+
+
+def run_reorder_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reorder_shortlist(open_tables(spark, tables_dir).customer_orders)

@@ -46,7 +46,8 @@ def _delivered_by_type(lines: DataFrame, raw_deliveries: DataFrame, *aggs: Colum
     return delivered_lines(lines, raw_deliveries).groupBy(*keys, "pizza_id").agg(*aggs)
 
 
-def _price(names: DataFrame, prices: Mapping[str, int]) -> DataFrame:
+def pizza_prices(names: DataFrame, prices: Mapping[str, int]) -> DataFrame:
+    """(pizza_id, price), the price NULL when the name has none."""
     return names.select("pizza_id", C.lookup(prices, "pizza_name").cast("bigint").alias("price"))
 
 
@@ -56,7 +57,7 @@ def delivered_revenue(lines: DataFrame, raw_deliveries: DataFrame, names: DataFr
     by_type = (_delivered_by_type(lines.where(F.col("pizza_id").isNotNull()), raw_deliveries,
                                   F.count(F.lit(1)).alias("n"))
                .groupBy("pizza_id").agg(F.sum("n").alias("n")))
-    return (by_type.join(_price(names, prices), "pizza_id")
+    return (by_type.join(pizza_prices(names, prices), "pizza_id")
             .agg(F.sum(F.col("n") * F.col("price")).alias("total_revenue")))
 
 
@@ -70,7 +71,7 @@ def revenue_with_extras(lines: DataFrame, raw_deliveries: DataFrame, names: Data
     by_type = (_delivered_by_type(lines, raw_deliveries, F.count(F.lit(1)).alias("n"),
                                   F.sum(F.size(C.split_list("extras"))).alias("extras"))
                .groupBy("pizza_id").agg(F.sum("n").alias("n"), F.sum("extras").alias("extras")))
-    priced = by_type.join(_price(names, prices), "pizza_id", "left")
+    priced = by_type.join(pizza_prices(names, prices), "pizza_id", "left")
     return (priced.agg(F.coalesce(F.sum(F.col("n") * F.col("price")), F.lit(0)).cast("bigint")
                        .alias("base_total"),
                        (F.coalesce(F.sum("extras"), F.lit(0)) * fee).cast("bigint").alias("extras_total"))
@@ -82,7 +83,7 @@ def _revenue_and_distance(lines: DataFrame, raw_deliveries: DataFrame, names: Da
     """One row: delivered revenue (NULL if nothing priced) and delivered km."""
     by_type = _delivered_by_type(lines.where(F.col("pizza_id").isNotNull()), raw_deliveries,
                                  F.count(F.lit(1)).alias("n"))
-    revenue = (by_type.join(_price(names, prices), "pizza_id")
+    revenue = (by_type.join(pizza_prices(names, prices), "pizza_id")
                .select((F.col("n") * F.col("price")).cast("decimal(38,0)").alias("revenue"),
                        F.lit(None).cast("decimal(12,3)").alias("distance")))
     distance = (deliveries(raw_deliveries, "distance").where("delivered")
@@ -124,7 +125,7 @@ def daily_revenue(lines: DataFrame, raw_deliveries: DataFrame, names: DataFrame,
     dated = lines.withColumn("day", F.to_date("order_time"))
     by_type = (_delivered_by_type(dated, raw_deliveries, F.count("pizza_id").alias("n"), keys=("day",))
                .groupBy("day", "pizza_id").agg(F.sum("n").alias("n")))
-    priced = by_type.join(_price(names, prices), "pizza_id", "left")
+    priced = by_type.join(pizza_prices(names, prices), "pizza_id", "left")
     return (priced.groupBy("day")
             .agg(F.sum("n").alias("pizzas"),
                  F.coalesce(F.sum(F.col("n") * F.col("price")), F.lit(0)).cast("bigint")

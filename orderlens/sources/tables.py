@@ -28,6 +28,7 @@ SCHEMAS: dict[str, str] = {
     "runner_orders": "order_id bigint, runner_id bigint, pickup_time string, distance string, "
                      "duration string, cancellation string",
     "runners": "runner_id bigint, registration_date date",
+    "courier_shifts": "runner_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz",
     "runner_ratings": "order_id bigint, runner_id bigint, rating int",
     "pizza_names": "pizza_id int, pizza_name string",
     "pizza_recipes": "pizza_id int, toppings string",

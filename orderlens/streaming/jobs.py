@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions import columns as C
-from orderlens.plans.deliveries import clean_lines
+from orderlens.plans.deliveries import clean_lines, timed_deliveries
 from orderlens.plans.loading import rating_in_range
 from orderlens.plans.loyalty import menu_items
 from orderlens.sources.snapshots import Snapshots
@@ -81,6 +81,8 @@ def _spend_totals(spark: SparkSession, source: str, menu: DataFrame, files_per_b
 SPEND_SCHEMA = "customer_id string, total_sales bigint"
 HOUR_SCHEMA = "order_hour int, total_pizzas bigint"
 RUNNER_SCHEMA = "runner_id bigint, successful_deliveries bigint"
+ALERT_SCHEMA = ("order_id bigint, order_time timestamp_ntz, runner_id bigint, delivered_at timestamp_ntz, "
+                "minutes_taken double")
 
 
 def start_customer_spend(spark: SparkSession, source: str, menu: DataFrame, result: str,
@@ -139,6 +141,25 @@ def start_ratings_quarantine(spark: SparkSession, source: str, table: str, quara
     return _start(ratings.writeStream.foreachBatch(split), checkpoint, trigger)
 
 
+def start_late_delivery_alerts(spark: SparkSession, orders: str, deliveries: str, alerts: str, checkpoint: str,
+                               promise_minutes: int = 45, files_per_batch: int = FILES_PER_BATCH,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Append one alert per delivery that took longer than promised.
+
+    Order lines and courier rows may arrive in any order and any time apart,
+    so the state store keeps one short row for each order and each delivery.
+    """
+    placed = (read_stream(spark, orders, "customer_orders", files_per_batch)
+              .select("order_id", "order_time").dropDuplicates())
+    done = (timed_deliveries(read_stream(spark, deliveries, "runner_orders", files_per_batch))
+            .select("order_id", "runner_id", "delivered_at").dropDuplicates(["order_id"]))
+    taken = C.elapsed_micros("order_time", "delivered_at")
+    late = (placed.join(done, "order_id").where(taken > promise_minutes * C.MICROS_PER_MINUTE)
+            .select("order_id", "order_time", "runner_id", "delivered_at",
+                    (taken / C.MICROS_PER_MINUTE).alias("minutes_taken")))
+    return _start(late.writeStream.format("parquet").option("path", alerts), checkpoint, trigger)
+
+
 def stream_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the order-line cleaning to the end of its input; return the cleaned table."""
@@ -174,6 +195,13 @@ def stream_ratings_quarantine(spark: SparkSession, source: str, table: str, quar
     return read_batches(spark, table, RATING_SCHEMA)
 
 
+def stream_late_delivery_alerts(spark: SparkSession, orders: str, deliveries: str, alerts: str, checkpoint: str,
+                                promise_minutes: int = 45, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Run the alerts to the end of their input; return the alerts table."""
+    _finish(start_late_delivery_alerts(spark, orders, deliveries, alerts, checkpoint, promise_minutes, files_per_batch))
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -208,3 +236,10 @@ def run_stream_ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataF
     return stream_ratings_quarantine(spark, table_path(tables_dir, "runner_ratings"),
                                      os.path.join(out, "ratings"), os.path.join(out, "quarantine"),
                                      os.path.join(out, "checkpoint"))
+
+
+def run_stream_late_delivery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_late_delivery_alerts")
+    return stream_late_delivery_alerts(spark, table_path(tables_dir, "customer_orders"),
+                                       table_path(tables_dir, "runner_orders"),
+                                       os.path.join(out, "alerts"), os.path.join(out, "checkpoint"))
