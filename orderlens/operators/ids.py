@@ -1,4 +1,4 @@
-"""Dense integer ids for arbitrary keys, assigned in a distributed way.
+"""Dense whole-number ids for arbitrary keys, assigned in a distributed way.
 
 Some algorithms (matrix factorisation, for one) need consecutive integer
 ids. Indexers that build the id table on the driver do not scale with the
@@ -24,4 +24,4 @@ def dense_ids(keys: DataFrame, key: str, alias: str = "id", buckets: int = 1024)
             Window.unboundedPreceding, Window.currentRow)) - F.col("_size"))
     within = Window.partitionBy("_bucket").orderBy(key)
     return (distinct.join(offsets.select("_bucket", "_offset"), "_bucket")
-            .select(key, (F.col("_offset") + F.row_number().over(within) - 1).cast("int").alias(alias)))
+            .select(key, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint").alias(alias)))

@@ -2,8 +2,8 @@
 
 All three start from per-customer aggregates built with DataFrame
 operations (partial aggregation keeps a house account's millions of rows
-to one row per task), then fit a Spark ML model whose training is
-distributed.
+to one row per task). Churn and segments then fit a Spark ML model whose
+training is distributed; recommendations weigh own against common taste.
 """
 
 from __future__ import annotations
@@ -15,16 +15,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.ids import dense_ids
+from orderlens.functions import columns as C
 from orderlens.plans.loyalty import members_enrolled, menu_items
 from orderlens.sources.storage import shared_root
 from orderlens.sources.tables import open_tables
 
 HORIZON_DAYS = 180
+# Strength of the common taste when customers differ no more than by chance.
+ALL_ALIKE = 1e9
 
 
 def day_after_last_purchase(purchases: DataFrame) -> str:
@@ -115,27 +116,37 @@ def customer_segments_kmeans(purchases: DataFrame, menu: DataFrame, members: Dat
                            "visits", "spend", "products", "top_share", "member")
 
 
-def next_product_recommendation(purchases: DataFrame, menu: DataFrame, k: int = 3,
-                                rank: int = 8, seed: int = 5) -> DataFrame:
+def next_product_recommendation(purchases: DataFrame, menu: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` menu products each customer is most likely to buy next.
 
-    Implicit-feedback matrix factorisation (alternating least squares) on
-    units bought per customer and product, learned from all customers.
+    A product's chance lies between the customer's own share of it and its
+    share among all customers. How far customers differ from each other beyond
+    chance is measured first: the less they do, and the fewer purchases one has
+    made, the more the common share counts.
     """
     units = (purchases.join(menu.select("product_id"), "product_id", "left_semi")
-             .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("units")))
-    users = dense_ids(units, "customer_id", "user")
+             .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("units")))
     shared_root(purchases.sparkSession)
-    ratings = units.join(users, "customer_id").checkpoint()
-    als = ALS(userCol="user", itemCol="product_id", ratingCol="units", implicitPrefs=True,
-              rank=rank, maxIter=10, regParam=0.05, alpha=1.0, seed=seed,
-              coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(ratings)
-    recs = model.recommendForUserSubset(users, k)
-    return (recs.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-            .join(users, "user")
-            .select("customer_id", F.col("rec.product_id").cast("int").alias("product_id"),
-                    (F.col("pos") + 1).alias("rank"), F.col("rec.rating").cast("double").alias("score")))
+    customers = (units.groupBy("customer_id")
+                 .agg(F.sum("units").alias("n"), F.sum(F.col("units") * (F.col("units") - 1)).alias("repeats"),
+                      F.map_from_entries(F.collect_list(F.struct("product_id", "units"))).alias("own"))
+                 .checkpoint())
+    sold = (customers.select(F.explode("own").alias("product_id", "units")).groupBy("product_id")
+            .agg(F.sum("units").alias("units")).orderBy(F.desc("units"), "product_id").collect())  # one row a product
+    total = sum(row.units for row in sold)
+    common = {row.product_id: row.units / total for row in sold}
+    likeness = (customers.where("n > 1").agg(F.sum(F.col("repeats") / (F.col("n") - 1)) / F.sum("n")).first()[0]) or 0
+    by_chance = sum(share ** 2 for share in common.values())
+    strength = min((1 - likeness) / (likeness - by_chance), ALL_ALIKE) if likeness > by_chance else ALL_ALIKE
+
+    # A product that the customer never bought is among the best only if it is among the most popular.
+    candidates = F.array_union(F.map_keys("own"), F.array(*[F.lit(p) for p in list(common)[:k]]))
+    bought = F.coalesce(F.try_element_at("own", F.col("product_id")), F.lit(0))
+    score = (bought + strength * C.lookup(common, "product_id")) / (F.col("n") + strength)
+    scored = (customers.select("customer_id", "n", "own", F.explode(candidates).alias("product_id"))
+              .select("customer_id", "product_id", score.alias("score")))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return scored.withColumn("rank", place).where(F.col("rank") <= k).select("customer_id", "product_id", "rank", "score")
 
 
 # ---------------------------------------------------------------------------

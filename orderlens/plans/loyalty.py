@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.asof import first_on_or_after, last_before
-from orderlens.operators.ranking import rows_at_group_extreme, top_k
+from orderlens.operators.ranking import rows_at_group_extreme, top_k, top_with_ties
 from orderlens.sources.tables import open_tables
 
 
@@ -133,12 +133,12 @@ def best_selling_product(purchases: DataFrame, menu: DataFrame, k: int = 1) -> D
     return top_k(counts, [F.col("total_purchases").desc(), F.col("product_name").asc()], k)
 
 
-def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's most bought product names, all ties kept."""
+def favourite_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
+    """Each customer's ``k`` most bought product names, all ties kept."""
     counts = (counted_purchases(purchases.select("customer_id", "product_id"), menu)
               .groupBy("customer_id", "product_name")
               .agg(F.count(F.lit(1)).alias("order_count")))
-    return (rows_at_group_extreme(counts, "customer_id", "order_count", largest=True)
+    return (top_with_ties(counts, "customer_id", F.col("order_count").desc(), k)
             .select("customer_id", "product_name", "order_count"))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import loading
-from orderlens.sources.tables import SCHEMAS, read_table
+from orderlens.sources.tables import SCHEMAS, open_tables, read_table
 from orderlens.sources.writers import ConstraintViolation, read_batches
 from orderlens.streaming import jobs as streaming
 
@@ -268,3 +268,32 @@ def test_stream_spend_resumes_and_matches_batch(spark, tiny):
     stage(parts[3:], source)  # more files arrive while the job is stopped
     totals = streaming.stream_customer_spend(spark, source, menu, result, cp, files_per_batch=1)
     assert bag(totals) == bag(customer_spend(raw, menu))
+
+
+def test_building_order_facts_again_keeps_each_order_once(spark, tiny):
+    from orderlens.plans import order_facts as OF
+    t = open_tables(spark, tiny)
+    facts = OF.order_facts(t.customer_orders, t.runner_orders, t.runner_ratings, t.pizza_names)
+    table = os.path.join(scratch(), "facts")
+    first = bag(OF.build_order_facts(facts, table))
+    assert bag(OF.build_order_facts(facts, table)) == first
+    day = first[0][2].date()
+    one_day = OF.read_order_facts(spark, table, day)
+    assert bag(one_day) == [row for row in first if row[2].date() == day]
+    assert 0 < len(one_day.inputFiles()) and "PartitionFilters: [isnotnull(order_date" in one_day._jdf.queryExecution().toString()
+
+
+def test_late_alerts_are_raised_once_whatever_arrives_first(spark, tiny):
+    t, folder = open_tables(spark, tiny), scratch()
+    orders, couriers, alerts, cp = (os.path.join(folder, n) for n in ("orders", "couriers", "alerts", "cp"))
+    lines = split_into_files(t.customer_orders, os.path.join(folder, "lines"), [0, 1])
+    rows = split_into_files(t.runner_orders, os.path.join(folder, "rows"), [0, 1])
+    stage(lines[:1], orders)
+    stage(rows[:1], couriers)
+    streaming.stream_late_delivery_alerts(spark, orders, couriers, alerts, cp)
+    stage(lines[1:], orders)
+    stage(rows[1:], couriers)
+    forget_last_commit(cp)
+    resumed = streaming.stream_late_delivery_alerts(spark, orders, couriers, alerts, cp)
+    at_once = streaming.stream_late_delivery_alerts(spark, orders, couriers, alerts + "2", cp + "2")
+    assert bag(resumed) == bag(at_once) and bag(at_once)

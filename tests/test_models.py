@@ -97,3 +97,23 @@ def test_forecast_beats_a_flat_average_on_the_last_week(tables):
                                          F.avg(F.abs(F.lit(flat) - F.col("actual")))).first()
     assert forecast.count() == 168
     assert model_error < flat_error
+
+
+def test_recommendations_are_no_worse_than_the_most_popular_products(tables):
+    import datetime as dt
+    known = tables.purchases.join(tables.menu, "product_id", "left_semi")
+    cut = F.lit(dt.date(2022, 7, 1))
+    before, later = known.where(F.col("order_date") < cut), known.where(F.col("order_date") >= cut)
+    later = later.select("customer_id", "product_id").distinct()
+    hits = CM.next_product_recommendation(before, tables.menu).join(later, ["customer_id", "product_id"], "left_semi")
+    popular = before.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(3)
+    by_popularity = later.join(before, "customer_id", "left_semi").join(popular, "product_id", "left_semi")
+    assert hits.count() >= 0.99 * by_popularity.count()
+
+
+def test_recommendations_follow_customers_who_differ(spark):
+    rows = [(f"c{i}", None, 1 + i % 4) for i in range(40) for _ in range(5)]
+    purchases = spark.createDataFrame(rows, "customer_id string, order_date date, product_id int")
+    menu = purchases.select("product_id").distinct()
+    best = CM.next_product_recommendation(purchases, menu, k=1).collect()
+    assert {(r.customer_id, r.product_id) for r in best} == {(c, p) for c, _, p in rows}
