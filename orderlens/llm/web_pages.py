@@ -23,6 +23,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
                        |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I | re.X)
 BROKEN_TAG = re.compile(r"<[a-z/!][^>]*\Z", re.I)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LARGE_HOSTS, LEAST_SHARE = 1000, 50
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -183,18 +184,33 @@ def main_text(root: Element, other: Element | None) -> str:
     return block_text(main)
 
 
+def with_share(pages: DataFrame) -> DataFrame:
+    """``pages`` with a column ``share`` that splits hosts with over a thousandth of all pages.
+
+    A share holds about a thousandth of all pages, and some fifty at least so
+    that each can be aligned with another. There are fewer than a thousand
+    such hosts, so their counts are small enough to broadcast.
+    """
+    hosts = pages.groupBy("host").agg(F.count("*").alias("n"))
+    share_size = F.greatest(hosts.agg(F.sum("n")).scalar() / LARGE_HOSTS, F.lit(LEAST_SHARE))
+    large = hosts.where(F.col("n") > share_size).select("host", F.ceil(F.col("n") / share_size).alias("shares"))
+    share = F.pmod(F.xxhash64("page_id", F.lit("share")), F.coalesce("shares", F.lit(1)))
+    return pages.join(F.broadcast(large), "host", "left").withColumn("share", share).drop("shares")
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) as (page_id, url, text); a null or empty page gives ''.
 
-    Every host lends two of its pages, chosen by a hash, to align the others
-    with; a page is never aligned with itself.
+    Every host, or each share of a large one, lends two of its pages, chosen
+    by a hash, to align the others with; a page is never aligned with itself.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
-                         F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)).alias("host"))
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1))
+    pages = with_share(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
+                                    F.coalesce(host, F.lit("")).alias("host")))
     chosen = F.struct(F.xxhash64("page_id"), "page_id", "html")
-    lent = (pages.where("host != ''").groupBy("host")
+    lent = (pages.where("host != ''").groupBy("host", "share")
             .agg(F.min(chosen).alias("one"), F.max(chosen).alias("two")))
-    joined = pages.join(lent, "host", "left").select(
+    joined = pages.join(lent, ["host", "share"], "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") == F.col("one.page_id"), F.col("two.html"))
         .otherwise(F.col("one.html")).alias("other"))
 

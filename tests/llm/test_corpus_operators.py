@@ -106,6 +106,15 @@ def test_main_text_of_badly_closed_pages(spark):
     assert found[7] == found[8] == "" and found[9] == "plain < text"
 
 
+def test_large_hosts_are_split_and_small_ones_kept_together(spark):
+    rows = [(i, "large" if i % 2 else f"small{i % 40}") for i in range(2000)] + [(5000 + i, "") for i in range(200)]
+    shares = web_pages.with_share(spark.createDataFrame(rows, "page_id long, host string"))
+    sizes = {(r.host, r.share): r["count"] for r in shares.groupBy("host", "share").count().collect()}
+    assert sum(sizes.values()) == len(rows)
+    assert max(sizes.values()) < 100 and sum(host == "large" for host, _ in sizes) == 20
+    assert all(share == 0 for host, share in sizes if host.startswith("small"))
+
+
 def test_piece_ids_equal_the_library(spark, sf001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder.load(path)
