@@ -23,7 +23,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textar
                        |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I | re.X)
 BROKEN_TAG = re.compile(r"<[a-z/!][^>]*\Z", re.I)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-LARGE_HOSTS, LEAST_SHARE = 1000, 50
+LARGE_HOSTS, LEAST_SHARE = 1000, 500
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -184,15 +184,15 @@ def main_text(root: Element, other: Element | None) -> str:
     return block_text(main)
 
 
-def with_share(pages: DataFrame) -> DataFrame:
+def with_share(pages: DataFrame, least_share: int = LEAST_SHARE) -> DataFrame:
     """``pages`` with a column ``share`` that splits hosts with over a thousandth of all pages.
 
-    A share holds about a thousandth of all pages, and some fifty at least so
-    that each can be aligned with another. There are fewer than a thousand
+    A share holds about a thousandth of all pages, and some ``least_share`` at
+    least, since every task that reads pages of a share sends on two to lend. There are fewer than a thousand
     such hosts, so their counts are small enough to broadcast.
     """
     hosts = pages.groupBy("host").agg(F.count("*").alias("n"))
-    share_size = F.greatest(hosts.agg(F.sum("n")).scalar() / LARGE_HOSTS, F.lit(LEAST_SHARE))
+    share_size = F.greatest(hosts.agg(F.sum("n")).scalar() / LARGE_HOSTS, F.lit(least_share))
     large = hosts.where(F.col("n") > share_size).select("host", F.ceil(F.col("n") / share_size).alias("shares"))
     share = F.pmod(F.xxhash64("page_id", F.lit("share")), F.coalesce("shares", F.lit(1)))
     return pages.join(F.broadcast(large), "host", "left").withColumn("share", share).drop("shares")

@@ -108,7 +108,7 @@ def test_main_text_of_badly_closed_pages(spark):
 
 def test_large_hosts_are_split_and_small_ones_kept_together(spark):
     rows = [(i, "large" if i % 2 else f"small{i % 40}") for i in range(2000)] + [(5000 + i, "") for i in range(200)]
-    shares = web_pages.with_share(spark.createDataFrame(rows, "page_id long, host string"))
+    shares = web_pages.with_share(spark.createDataFrame(rows, "page_id long, host string"), least_share=50)
     sizes = {(r.host, r.share): r["count"] for r in shares.groupBy("host", "share").count().collect()}
     assert sum(sizes.values()) == len(rows)
     assert max(sizes.values()) < 100 and sum(host == "large" for host, _ in sizes) == 20
