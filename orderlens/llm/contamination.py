@@ -1,11 +1,14 @@
 """Finding benchmark questions in documents, also when their numbers and names were changed.
 
 Texts are reduced to templates: a number, a unit after a number and a name (a
-capitalised word within a sentence) each become a placeholder of their type.
-Windows of five template words are hash-joined between documents and the
-benchmark. Matching windows at the same distance belong to one copy of a
-question; it counts if its slots are filled consistently, so that a value
-which the question repeats is repeated in the copy as well.
+capitalised word, wherever it stands) each become a placeholder of their type,
+and neighbouring numbers or names become one, so that "Paris" can turn into
+"New York". A second form of each text keeps names as words in any letter case,
+for copies that were lower-cased. Windows of five template words are
+hash-joined between documents and the benchmark. Matching windows at the same
+distance belong to one copy of a question; it counts if its slots are filled
+consistently, so that a value which the question repeats is repeated in the
+copy as well.
 """
 
 from __future__ import annotations
@@ -28,36 +31,60 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles
          "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month",
          "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degrees"]
 NUMBER, UNIT, NAME = (np.uint64(n) for n in (1, 2, 3))
-WINDOW_SCHEMA = "place long, window long, slots array<long>"
+FOLDED = np.uint64(0xD6E8FEB86659FD93)  # keeps windows of the two forms apart
+WINDOW_SCHEMA = "folded boolean, place long, token long, window long, slots array<long>"
 
 
-def templates(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray,
-              units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word, text number and slot value (0 if no slot) of every word."""
+def word_types(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray,
+               units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text number and placeholder (0 if none) of every word, whether it opens a sentence or text,
+    and whether a single character parts it from the word before."""
     kept = ta.folded(codes, table)
     starts, stops, text = ta.word_spans(kept, bounds)
     hashes = ta.span_hashes(kept, starts, stops)
+    opens, close = np.ones(len(starts), dtype=bool), np.zeros(len(starts), dtype=bool)
     if not len(starts):
-        return hashes, text, hashes
+        return hashes, text, hashes, opens, close
     number = (codes[starts] >= 48) & (codes[starts] <= 57)
     after_number = np.zeros(len(starts), dtype=bool)
     after_number[1:] = number[:-1] & (text[1:] == text[:-1])
     unit = after_number & np.isin(hashes, units)
-    ends = np.concatenate([[0], np.cumsum(np.isin(codes, [10, 33, 46, 58, 63]))])
-    opens = np.ones(len(starts), dtype=bool)
+    ends = np.concatenate([[0], np.cumsum(np.isin(codes, [33, 46, 58, 63]))])
     opens[1:] = (text[1:] != text[:-1]) | (ends[starts[1:]] > ends[stops[:-1]])
-    raised = kept[starts] != codes[starts]
+    close[1:] = (text[1:] == text[:-1]) & (starts[1:] - stops[:-1] == 1)
     second = np.minimum(starts + 1, stops - 1)
-    name = raised & ~opens & (stops - starts > 1) & (kept[second] == codes[second])
-    words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, hashes)))
-    return words, text, np.where(number | unit | name, hashes, np.uint64(0))
+    name = (kept[starts] != codes[starts]) & (stops - starts > 1) & (kept[second] == codes[second])
+    types = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, np.uint64(0))))
+    return hashes, text, types, opens, close
+
+
+def merged_slots(hashes: np.ndarray, types: np.ndarray, opens: np.ndarray,
+                 close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every template word, and the value of all its words together.
+
+    The parts of a number ("1,250") are one template word, and so are names
+    that follow each other within a sentence.
+    """
+    joined = np.zeros(len(hashes), dtype=bool)
+    joined[1:] = (types[1:] == types[:-1]) & (((types[1:] == NUMBER) & close[1:]) | ((types[1:] == NAME) & ~opens[1:]))
+    firsts = np.flatnonzero(~joined)
+    parts, later = hashes.copy(), np.flatnonzero(joined)
+    parts[later] = ta.mixed(hashes[later] + (later - firsts[np.searchsorted(firsts, later) - 1]).astype(np.uint64))
+    return firsts, np.add.reduceat(parts, firsts) if len(firsts) else parts
 
 
 def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> DataFrame:
-    """(key, place, window, slots) for the template windows of ``texts`` (key, text).
+    """(key, folded, place, token, window, slots) for the template windows of ``texts`` (key, text).
+
+    ``folded`` windows keep names as words. ``place`` numbers the windows of a
+    form, ``token`` says where they begin in the form with placeholders for
+    names. ``slots`` holds what each slot must be filled with alike (the last
+    word of a name), then its whole value.
 
     ``only`` is a bit map of wanted windows; others are left out where they
-    arise. A text shorter than a window has one.
+    arise. Without it the texts are questions: a capitalised word that only
+    opens sentences may be no name, and need not be filled alike. A text
+    shorter than a window has one.
     """
     table = ta.word_table()
     units = ta.words(*ta.code_points(UNITS), table)[0]
@@ -67,23 +94,40 @@ def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> D
         for batch in batches:
             rows = batch.column("text").to_pylist()
             for start, stop in ta.text_chunks(rows):
-                words, text, values = templates(*ta.code_points(rows[start:stop]), table, units)
-                hashes, owner = ta.shingles(words, text, stop - start, WINDOW_WORDS)
-                counts = np.bincount(text, minlength=stop - start)
-                place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                at = (np.cumsum(counts) - counts)[owner] + place
-                if wanted is not None:
-                    keep = may_hold(wanted.value, hashes)
-                    hashes, owner, place, at = hashes[keep], owner[keep], place[keep], at[keep]
-                span = np.minimum(counts[owner], WINDOW_WORDS)[:, None] > np.arange(WINDOW_WORDS)
-                cells = np.minimum(at[:, None] + np.arange(WINDOW_WORDS), max(len(values) - 1, 0))
-                slots = np.where(span, values[cells] if len(values) else np.uint64(0), np.uint64(0))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(start, stop - start).take(pa.array(owner)), pa.array(place),
-                     pa.array(hashes.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(owner) + 1, dtype=np.int32) * WINDOW_WORDS),
-                                              pa.array(slots.astype(np.uint64).view(np.int64).ravel()))],
-                    names=[key, "place", "window", "slots"])
+                hashes, text, types, opens, close = word_types(*ta.code_points(rows[start:stop]), table, units)
+                alike = hashes
+                if wanted is None:
+                    of_text = ta.mixed(hashes + ta.mixed(text))
+                    alike = np.where((types == NAME) & opens & ~np.isin(of_text, of_text[(types == NAME) & ~opens]),
+                                     np.uint64(0), hashes)
+                tokens = None
+                for folded in (False, True):
+                    slot = np.where(types == NAME, np.uint64(0), types) if folded else types
+                    firsts, whole = merged_slots(hashes, slot, opens, close)
+                    lasts = np.append(firsts[1:], len(hashes))[:len(firsts)] - 1
+                    owners, slot = text[firsts], slot[firsts]
+                    if tokens is None:
+                        tokens = np.searchsorted(firsts, np.arange(len(hashes)), side="right") - 1
+                        tokens -= np.searchsorted(owners, text)
+                    found, owner = ta.shingles(np.where(slot > 0, slot, whole), owners, stop - start, WINDOW_WORDS)
+                    found = found ^ FOLDED if folded else found
+                    counts = np.bincount(owners, minlength=stop - start)
+                    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+                    at = (np.cumsum(counts) - counts)[owner] + place
+                    if wanted is not None:
+                        keep = may_hold(wanted.value, found)
+                        found, owner, place, at = found[keep], owner[keep], place[keep], at[keep]
+                    values = np.stack([np.where(slot == NAME, alike[lasts], whole), whole]) * (slot > 0)
+                    span = np.minimum(counts[owner], WINDOW_WORDS)[:, None] > np.arange(WINDOW_WORDS)
+                    cells = np.minimum(at[:, None] + np.arange(WINDOW_WORDS), len(slot) - 1)
+                    slots = np.concatenate([values[0][cells] * span, values[1][cells] * span], axis=1)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(key).slice(start, stop - start).take(pa.array(owner)),
+                         pa.array(np.full(len(owner), folded)), pa.array(place), pa.array(tokens[firsts[at]]),
+                         pa.array(found.view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(np.arange(len(owner) + 1, dtype=np.int32) * 2 * WINDOW_WORDS),
+                                                  pa.array(slots.view(np.int64).ravel()))],
+                        names=[key, "folded", "place", "token", "window", "slots"])
 
     return (texts.where(F.col("text").isNotNull()).select(F.col(key).cast("long"), "text")
             .mapInArrow(windows, f"{key} long, {WINDOW_SCHEMA}"))
@@ -94,23 +138,34 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
 
     ``docs`` has (doc_id, text), ``benchmark`` (item_id, text). ``covered`` is
     the share of the item's windows found in consistently filled copies, at
-    least ``coverage``; ``verbatim`` tells that no slot was changed. Null and
-    wordless texts hold nothing and are found nowhere.
+    least ``coverage``, in the form of the texts that shows more; ``verbatim``
+    tells that no slot was changed. An item that is there word for word, in any
+    letter case, is always found. Null and wordless texts hold nothing and are
+    found nowhere.
     """
     items = write_table(template_windows(benchmark, "item_id"),
                         f"{run_folder(docs.sparkSession, 'contamination')}/items")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
+    folded, place = F.col("folded"), F.col("place")
+    sizes = items.groupBy("item_id").agg(F.count_if(~folded).alias("windows"), F.count_if(folded).alias("folded_windows"))
     found = template_windows(docs, "doc_id", only=bit_map(items, F.col("window")))
-    matches = found.withColumnsRenamed({"place": "at", "slots": "filled"}).join(items, "window")
-    pairs = F.filter(F.arrays_zip("slots", "filled"), lambda p: p["slots"] != 0)
-    copies = (matches.groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
-              .agg(F.collect_set("place").alias("places"), F.flatten(F.collect_set(pairs)).alias("pairs")))
-    pairs = F.array_distinct("pairs")
-    asked = F.array_distinct(F.transform(pairs, lambda p: p["slots"]))
-    given = F.array_distinct(F.transform(pairs, lambda p: p["filled"]))
-    consistent = copies.where((F.size(pairs) == F.size(asked)) & (F.size(pairs) == F.size(given)))
-    same = F.forall("pairs", lambda p: p["slots"] == p["filled"])
-    return (consistent.select("doc_id", "item_id", F.explode("places").alias("place"), same.alias("same"))
-            .groupBy("doc_id", "item_id").agg(F.count_distinct("place").alias("hit"), F.every("same").alias("verbatim"))
-            .join(sizes, "item_id").withColumn("covered", F.col("hit") / F.col("windows"))
-            .where(F.col("covered") >= coverage).select("doc_id", "item_id", "covered", "verbatim"))
+    matches = (found.select("doc_id", "window", F.col("token").alias("at"), F.col("slots").alias("filled"))
+               .join(items, "window").withColumn("same", F.col("slots") == F.col("filled")))
+    pairs = F.filter(F.arrays_zip(F.slice("slots", 1, WINDOW_WORDS).alias("slots"),
+                                  F.slice("filled", 1, WINDOW_WORDS).alias("filled")), lambda p: p["slots"] != 0)
+    copies = (matches.groupBy("doc_id", "item_id", (F.col("at") - F.col("token")).alias("shift"))
+              .agg(F.collect_set(F.struct("folded", "place", "same")).alias("places"),
+                   F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
+    asked = F.array_distinct(F.transform("pairs", lambda p: p["slots"]))
+    hits = copies.select("doc_id", "item_id", (F.size("pairs") == F.size(asked)).alias("consistent"),
+                         F.inline("places"))
+    consistent = F.col("consistent")
+    shares = (hits.groupBy("doc_id", "item_id")
+              .agg(F.count_distinct(F.when(consistent & ~folded, place)).alias("hit"),
+                   F.count_distinct(F.when(consistent & folded, place)).alias("folded_hit"),
+                   F.count_distinct(F.when(folded & F.col("same"), place)).alias("exact"),
+                   F.every(F.col("same") | ~consistent).alias("unchanged"))
+              .join(sizes, "item_id"))
+    whole = F.col("exact") == F.col("folded_windows")
+    covered = F.greatest(F.col("hit") / F.col("windows"), F.col("folded_hit") / F.col("folded_windows"))
+    return (shares.withColumn("covered", F.when(whole, 1.0).otherwise(covered)).where(F.col("covered") >= coverage)
+            .select("doc_id", "item_id", "covered", (whole | F.col("unchanged")).alias("verbatim")))

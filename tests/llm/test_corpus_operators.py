@@ -94,6 +94,19 @@ def test_benchmark_copies_with_other_numbers_and_names(spark):
     assert contamination.find_contaminated(docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_copies_with_names_that_open_sentences(spark):
+    # Made-up questions and copies.
+    item = ("Natalia sold clips to 48 of her friends in Paris. Natalia then sold 950 in May and 30 in June. "
+            "How many clips did Natalia sell altogether?")
+    texts = [item.replace("Natalia", "Maria"), item.lower(), item.lower().replace("48", "52"),
+             item.replace(" Natalia", "\nNatalia"), item.replace("950", "1,250").replace("Paris", "New York"),
+             item.replace("48", "70").replace("30", "70"), "Problem\n" + item.replace("950", "20"),
+             item.replace("did Natalia", "did Maria"), "Natalia sold clips to 48 of her friends."]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: r.verbatim for r in contamination.find_contaminated(docs_of(spark, texts), benchmark).collect()}
+    assert found == {0: False, 1: True, 2: False, 3: True, 4: False, 5: False, 6: False}
+
+
 def test_main_text_of_badly_closed_pages(spark):
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><div class='site-nav'>Menu</div>"
             "<div id=c><h2>One &amp; two</h2><p>First <b>bo</b>ld {}<p>Second<br>line</div><div class=comments>Nice</div>"
