@@ -61,6 +61,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.group_id for r in found} == expected and len(found) == len(texts)
 
 
+def test_near_duplicates_that_share_a_form_text(spark):
+    # Made-up pairs of near copies; most of every text is the same form.
+    random = np.random.default_rng(1)
+    form, texts = sentence(random, 500), []
+    for _ in range(300):
+        own = sentence(random, 20)
+        texts += [f"{form} {own} {sentence(random, 52)}" for _ in range(2)]
+    found = near_duplicates.near_duplicate_groups(docs_of(spark, texts)).collect()
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = [(a, b) for a, b in combinations(range(len(texts)), 2)
+             if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert alike == [(i, i + 1) for i in range(0, len(texts), 2)]
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_language_is_right_on_held_out_documents(spark, sf001):
     rows = (queries.run_language_id(spark, sf001).join(queries.read(spark, sf001, "documents").select("doc_id", "lang"), "doc_id")
             .where("held_out").collect())
