@@ -1,11 +1,12 @@
 """Finding credentials in texts: fixed patterns first, then a small neural network.
 
 The patterns report what is certain. A character convolutional network then
-looks at every other long token with a digit, together with the characters
-around it, and reports those that read like a random key. It learns from the
-patterns' own findings in the corpus, partly with the key name blanked out or
-the value drawn from another alphabet, so that it knows keys by more than
-the forms the patterns cover.
+looks at all that the patterns left of every long token, together with the
+characters around it, and reports what reads like a random key. It learns from
+the patterns' own findings in the corpus, partly with the key name blanked out
+or the value drawn from another alphabet, and from random keys put in place of
+ordinary tokens, so that it knows keys by more than the forms the patterns
+cover, also in a corpus where these find little.
 """
 
 from __future__ import annotations
@@ -27,14 +28,29 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "learned")
-# What the network judges: long tokens with a digit among their first characters or later.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+# What the network judges: long tokens, except lines drawn with signs only.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{16,}")
+SIGNS = "+/_=-"
 WORDS = re.compile(r"[A-Za-z0-9+/_=@.-]{4,}")
 
+# Ordinary words for made-up tokens, so that the network knows some whatever the corpus holds.
+COMMON_WORDS = """about account action address after again against application article available because before
+ between business category change children column comment community company complete condition configuration content
+ control country culture current customer data default description development difference directory document download
+ education environment error example experience family feature figure follow from function general government group
+ health history however image important index industry information interest journal knowledge language large letter
+ library little management market material measure member message method million model module national nature network
+ never number object office operation order organisation other page people performance picture place political
+ population position possible power present private problem process product production program project property
+ public quality question reason record relationship report request research response result school science section
+ security service session several should social society source special standard start station story street structure
+ student study subject support system table technology template through together traffic transport university update
+ value version video water website while with without woman work world writing year young""".split()
+
 BEFORE, VALUE, AFTER = 24, 40, 8
 WIDTH, FILTERS, KERNEL, ALPHABET = BEFORE + VALUE + AFTER, 24, 5, 98
 SAMPLE_PER_LABEL = 1500
-LEAST_FINDINGS = 30
+FEW_TOKENS = 200
 RECALL = 0.95
 
 Span = tuple[int, int, int]  # start, kind number, end
@@ -48,6 +64,20 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def left_over(text: str, start: int, stop: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of a token that no span covers, without the signs that joined them to one."""
+    for begin, _, end in [*spans, (stop, 0, stop)]:
+        if end > start and begin <= stop:
+            last = min(begin, stop)
+            while begin < stop and last > start and text[last - 1] in SIGNS:
+                last -= 1
+            if last > start:
+                yield start, last
+            start = max(start, end)
+            while begin < stop and start < stop and text[start] in SIGNS:
+                start += 1
+
+
 def windows(text: str, start: int, stop: int) -> list[str]:
     """The characters that the network sees of a token: all of it, in windows of ``WIDTH``."""
     return [text[max(0, at - BEFORE):at].rjust(BEFORE, "\0")
@@ -128,12 +158,21 @@ class SecretModel:
         return sigmoid(self.network.margins(encoded(samples)) * self.slope + self.offset)
 
 
+def random_key(random: np.random.Generator, number: int) -> str:
+    """A made-up key in one of the usual alphabets, padded to the size of a value."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    alphabets = [letters + letters.upper() + "0123456789", letters.upper() + "0123456789",
+                 letters + letters.upper() + "0123456789+/", letters + "0123456789_-", "0123456789ABCDEF",
+                 letters + letters.upper()]
+    alphabet = alphabets[number % len(alphabets)]
+    size = int(random.integers(18, VALUE + 1))
+    return "".join(alphabet[i] for i in random.integers(0, len(alphabet), size)).ljust(VALUE, "\0")
+
+
 def varied(samples: list[str], seed: int = 11) -> list[str]:
     """Copies of findings with the text before them blanked, or the value in another alphabet."""
     random = np.random.default_rng(seed)
     letters = "abcdefghijklmnopqrstuvwxyz"
-    alphabets = [letters + letters.upper() + "0123456789", letters.upper() + "0123456789",
-                 letters + letters.upper() + "0123456789+/", letters + "0123456789_-", "0123456789ABCDEF"]
     out = []
     for number, sample in enumerate(samples):
         before, value, after = sample[:BEFORE], sample[BEFORE:BEFORE + VALUE], sample[BEFORE + VALUE:]
@@ -141,31 +180,38 @@ def varied(samples: list[str], seed: int = 11) -> list[str]:
             before = "".join(" " if random.random() < 0.1 else letters[random.integers(26)]
                              for _ in range(BEFORE - 1)) + " "
         if number % 3:
-            alphabet = alphabets[number % len(alphabets)]
-            size = int(random.integers(18, VALUE + 1))
-            value = "".join(alphabet[i] for i in random.integers(0, len(alphabet), size)).ljust(VALUE, "\0")
+            value = random_key(random, number // 3)
         out.append(before + value + after)
     return out
 
 
+def with_keys(samples: list[str], seed: int = 17) -> list[str]:
+    """Copies of ordinary tokens' surroundings with a random key in their place."""
+    random = np.random.default_rng(seed)
+    return [s[:BEFORE] + random_key(random, number) + s[BEFORE + VALUE:] for number, s in enumerate(samples)]
+
+
 def compounds(samples: list[str], seed: int = 13) -> list[str]:
-    """Ordinary long tokens with digits, as in links, file names and dates, built from words."""
+    """Ordinary long tokens, as in links, file names, dates and compound words, built from words."""
     random = np.random.default_rng(seed)
-    words = [w for s in samples if (w := re.sub("[^A-Za-z]", "", s[BEFORE:BEFORE + VALUE])[:12])] or ["word"]
+    words = [w for s in samples if (w := re.sub("[^A-Za-z]", "", s[BEFORE:BEFORE + VALUE])[:12])] or COMMON_WORDS
     out = []
     for number, sample in enumerate(samples):
-        parts = []
+        parts, plain, known = [], number % 4 == 3, COMMON_WORDS if random.random() < 0.5 else words
         while sum(map(len, parts)) < 12 + number % 24:
-            digits = random.random() < (0.35 if number % 3 else 0.9)
+            digits = not plain and random.random() < (0.35 if number % 3 else 0.9)
             parts.append(str(random.integers(1, 10 ** random.integers(1, 5))) if digits
-                         else words[random.integers(len(words))])
-        value = "_-/"[number % 3].join([*parts, str(random.integers(100))])[:VALUE]
+                         else known[random.integers(len(known))])
+        if plain:
+            value = ("", "_", "-", "/")[number // 4 % 4].join(p.title() if number % 3 else p for p in parts)[:VALUE]
+        else:
+            value = "_-/"[number % 3].join([*parts, str(random.integers(100))])[:VALUE]
         out.append(sample[:BEFORE] + value.ljust(VALUE, "\0") + sample[BEFORE + VALUE:])
     return out
 
 
-def findings_and_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, sample, secret): every pattern finding, and ordinary tokens of the same texts.
+def findings_and_words(docs: DataFrame, every_text: bool = False) -> DataFrame:
+    """(doc_id, sample, secret): every pattern finding, and ordinary tokens of the same texts or of every text.
 
     Each such text gives its longest ordinary tokens and those with digits.
     """
@@ -174,7 +220,7 @@ def findings_and_words(docs: DataFrame) -> DataFrame:
             ids, samples, secret = [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 spans = pattern_spans(text)
-                if not spans:
+                if not spans and not every_text:
                     continue
                 chosen = {}
                 for start, kind, stop in spans:
@@ -194,23 +240,27 @@ def findings_and_words(docs: DataFrame) -> DataFrame:
             .mapInArrow(label, "doc_id long, sample string, secret int"))
 
 
-def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL, recall: float = RECALL) -> SecretModel | None:
+def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL, recall: float = RECALL) -> SecretModel:
     """Learn from at most ``per_label`` findings and as many ordinary tokens of ``docs``.
 
     A fifth of them is kept out of the fit. On that part the output becomes a
     probability, and the threshold is set halfway between the highest one that
     still reports the share ``recall`` of its findings and the most suspicious
-    ordinary token, so that it never costs more findings than that. Returns None, so that only patterns
-    report, when the corpus holds fewer than ``LEAST_FINDINGS`` findings.
+    ordinary token, so that it never costs more findings than that. Where texts
+    with findings hold few ordinary tokens, those of all texts are used.
     """
-    sample = sample_per_label(findings_and_words(docs), "secret", per_label).toPandas()
-    sample = sample.sort_values(["secret", "doc_id", "sample"])
-    found = sample.loc[sample["secret"] == 1, "sample"].tolist()
-    ordinary = sample.loc[sample["secret"] == 0, "sample"].tolist()
-    if len(found) < LEAST_FINDINGS or len(ordinary) < LEAST_FINDINGS:
-        return None
-    positive = found + varied(found * (1 + 600 // len(found)))
-    ordinary = ordinary + compounds(ordinary * (1 + 600 // len(ordinary)))
+    def labelled(every_text: bool) -> tuple[list[str], list[str]]:
+        sample = sample_per_label(findings_and_words(docs, every_text), "secret", per_label).toPandas()
+        sample = sample.sort_values(["secret", "doc_id", "sample"])
+        return tuple(sample.loc[sample["secret"] == kind, "sample"].tolist() for kind in (1, 0))
+
+    found, ordinary = labelled(False)
+    if len(ordinary) < FEW_TOKENS:
+        found, ordinary = labelled(True)
+    ordinary = ordinary or ["\0" * WIDTH]
+    repeated = ordinary * (1 + 600 // len(ordinary))
+    positive = found + varied(found * (1 + 600 // max(len(found), 1))) + with_keys(repeated[:600])
+    ordinary = ordinary + compounds(repeated)
     codes = encoded(positive + ordinary)
     labels = np.concatenate([np.ones(len(positive)), np.zeros(len(ordinary))])
     kept = np.random.default_rng(1).random(len(labels)) < 0.2
@@ -233,9 +283,9 @@ def find_spans(texts: list[str], model: SecretModel | None) -> list[list[Span]]:
     samples, places = [], []
     for number, text in enumerate(texts):
         for m in CANDIDATE.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, _, e in found[number]):
-                for sample in windows(text, m.start(), m.end()):
-                    samples.append(sample), places.append((number, m.start(), m.end()))
+            for start, stop in left_over(text, m.start(), m.end(), found[number]):
+                for sample in windows(text, start, stop):
+                    samples.append(sample), places.append((number, start, stop))
     if samples:
         for (number, start, stop), p in zip(places, model.probability(samples)):
             if p >= model.threshold and (start, 3, stop) not in found[number][-1:]:

@@ -216,3 +216,14 @@ def test_learned_secrets_beyond_the_patterns(spark):
     model = secret_scan.train(docs_of(spark, texts))
     found = secret_scan.find_spans(["my key kQ3vZ8pLw2Xr7Tn5Bd9Hs4Jf6 here", "see chapter-12-of-the-long-book-3 here"], model)
     assert found[0] == [(7, 3, 32)] and found[1] == []
+
+
+def test_learned_secrets_beside_a_pattern_without_digits_and_in_a_clean_corpus(spark):
+    # Made-up keys in made-up sentences.
+    random = np.random.default_rng(4)
+    clean = [f"{sentence(random, 20)} {i}" for i in range(120)]
+    texts = ["id 1234567890123456789-kQ3vZ8pLw2Xr7Tn5Bd9Hs4Jf6Gm1Yc0RaWeUiOpS here", "my key kQxvZbpLwzXrqTnhBdjHsfJfk here",
+             "the internationalization of counterrevolutionaries", "-" * 40]
+    for docs in (clean, [*clean, *(f"{t} token = \"{random.bytes(20).hex()}\"" for t in clean)]):
+        found = secret_scan.find_spans(texts, secret_scan.train(docs_of(spark, docs)))
+        assert found == [[(3, 2, 22), (23, 3, 63)], [(7, 3, 32)], [], []]
