@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (contamination, language, near_duplicates, pieces, quality, secret_scan,
+from orderlens.llm import (contamination, language, line_dedup, near_duplicates, pieces, quality, secret_scan,
                            spot_signatures, token_files, web_pages)
 from orderlens.llm.bit_maps import bit_map, only_mapped
 from orderlens.sources.storage import run_folder, write_table
@@ -115,3 +115,10 @@ def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, without menus, adverts, comments and other surroundings."""
     texts = web_pages.extract_text(read(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that ten documents or more share: counts, and a digest of the rest."""
+    docs = read(spark, tables_dir, "documents")
+    kept = line_dedup.apply_keep_maps(docs, line_dedup.keep_maps(docs, min_docs=10, min_chars=1))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
