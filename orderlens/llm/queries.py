@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (contamination, language, line_dedup, near_duplicates, pieces, quality, secret_scan,
-                           spot_signatures, token_files, web_pages)
+from orderlens.llm import (contamination, language, lexical_search, line_dedup, near_duplicates, pieces, quality,
+                           secret_scan, spot_signatures, token_files, web_pages)
 from orderlens.llm.bit_maps import bit_map, only_mapped
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import table_path
@@ -122,3 +122,8 @@ def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     kept = line_dedup.apply_keep_maps(docs, line_dedup.keep_maps(docs, min_docs=10, min_chars=1))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
