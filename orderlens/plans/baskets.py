@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.cooccurrence import pair_counts, transition_counts
 from orderlens.operators.random_walk import walk_scores
 from orderlens.operators.ranking import top_k
+from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import open_tables
 
 
@@ -49,7 +50,8 @@ def product_affinity_pairs(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     One row per product pair (a < b) seen together in at least one visit.
     """
-    baskets = visits(purchases, menu)
+    # The visits are counted and paired, so they are computed once and stored.
+    baskets = write_table(visits(purchases, menu).select("items"), run_folder(purchases.sparkSession, "visits"))
     total = baskets.count()
     counts = pair_counts(baskets)
     singles = counts.where(F.col("item_a") == F.col("item_b")).select(

@@ -228,13 +228,17 @@ def delivery_outliers(lines: DataFrame, raw_deliveries: DataFrame, factor: float
 
 
 def prep_time_per_item(lines: DataFrame, raw_deliveries: DataFrame) -> DataFrame:
-    """Least-squares slope and Pearson correlation of prep minutes on pizzas."""
+    """Least-squares slope and Pearson correlation of prep minutes on pizzas.
+
+    Both are NULL when all orders have the same size, and the correlation also
+    when all took equally long: a line or a trend needs two different points.
+    """
     prep = _prep_per_order(lines, raw_deliveries).select(
         F.col("pizza_count").cast("double").alias("x"),
         (F.col("prep_micros") / float(MICROS_PER_MINUTE)).alias("y"))
     return prep.agg(F.count(F.lit(1)).alias("n_orders"),
-                    F.regr_slope("y", "x").alias("slope"),
-                    F.corr("y", "x").alias("correlation"))
+                    F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")).alias("slope"),
+                    F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("correlation"))
 
 
 def approx_duration_quantiles(raw_deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -40,13 +40,14 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_deliveries(raw_deliveries: DataFrame) -> DataFrame:
+def typed_deliveries(raw_deliveries: DataFrame, *unchanged: str) -> DataFrame:
     """Courier rows parsed row for row into typed columns.
 
     'null' and NULL are missing in the three measurements; NULL, '' and
     'null' mean "not cancelled". Distance (km) and duration (minutes) lose
     every ASCII letter and white-space character and are read as decimals;
     units are dropped, not converted. Unreadable values become NULL.
+    Columns named as ``unchanged`` are passed on.
     """
     return raw_deliveries.select(
         "order_id", "runner_id",
@@ -54,6 +55,7 @@ def typed_deliveries(raw_deliveries: DataFrame) -> DataFrame:
         C.parse_measure("distance").alias("distance"),
         C.parse_measure("duration").alias("duration"),
         C.null_if_in("cancellation", C.LIST_MISSING).alias("cancellation"),
+        *unchanged,
     )
 
 

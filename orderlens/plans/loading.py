@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans.deliveries import clean_lines, typed_deliveries, unreadable
-from orderlens.sources.snapshots import KeyedTable
 from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.tables import (
@@ -144,29 +143,29 @@ def load_loyalty_tables(spark: SparkSession, inputs: dict[str, DataFrame], names
 # Keyed merge of courier rows
 # ---------------------------------------------------------------------------
 
-def upsert_deliveries(spark: SparkSession, source: str, root: str, checkpoint: str,
+def upsert_deliveries(spark: SparkSession, source: str, table: str, checkpoint: str,
                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge courier rows into a deliveries table keyed by order, batch by batch.
 
-    The raw rows are read as a stream in file order, ``files_per_batch``
-    files per batch; each batch is typed as in ``clean_deliveries`` and
-    merged: a stored order is replaced, a new one inserted. The stream's
-    checkpoint makes a restart replay an unfinished batch, and a batch that
-    was merged already changes nothing. Only the ranges of order ids that a
-    batch touches are rewritten.
+    The raw rows are read as a stream in file order, typed as in
+    ``clean_deliveries`` and appended with their place in that order; readers
+    take the newest row of each order (``current_deliveries``). So a batch
+    replaces and inserts orders without rewriting any, and Spark's file sink
+    makes a batch that is replayed after a stop count once.
     Returns the table after the last batch.
     """
-    table = KeyedTable(spark, root, "order_id", CLEAN_DELIVERY_SCHEMA)
-    stream = read_stream(spark, source, "runner_orders", files_per_batch)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(typed_deliveries(batch), batch_id)
-
-    query = (stream.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.latest()
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    rows = read_stream(spark, source, "runner_orders", files_per_batch).select("*", arrived.alias("arrived"))
+    (typed_deliveries(rows, "arrived").writeStream.format("parquet").option("path", table)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    return current_deliveries(spark.read.parquet(table))
+
+
+def current_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per order: the one that ``arrived`` last."""
+    values = [c for c in rows.columns if c not in ("order_id", "arrived")]
+    return (rows.groupBy("order_id").agg(F.max_by(F.struct(*values), "arrived").alias("newest"))
+            .select("order_id", "newest.*"))
 
 
 # ---------------------------------------------------------------------------

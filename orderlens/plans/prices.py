@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.loyalty import DEFAULT_RULES, PointsRules, unit_rate
+from orderlens.sources.storage import run_folder, write_table
 from orderlens.sources.tables import open_tables
 
 
@@ -51,10 +52,11 @@ def price_change_effect(purchases: DataFrame, prices: DataFrame, days: int = 28)
     """
     sold = (purchases.where(F.col("order_date").isNotNull())
             .groupBy(F.col("product_id").alias("sold_id"), "order_date").agg(F.count(F.lit(1)).alias("units")))
-    seen = purchases.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    sold = write_table(sold, run_folder(purchases.sparkSession, "daily_units"))
+    first, last = sold.agg(F.min("order_date"), F.max("order_date")).first()
     changes = (price_periods(prices).where(F.col("old_price") != F.col("price"))
-               .where((F.date_sub("valid_from", days) >= seen.select("first").scalar())
-                      & (F.date_add("valid_from", days - 1) <= seen.select("last").scalar()))
+               .where((F.date_sub("valid_from", days) >= F.lit(first))
+                      & (F.date_add("valid_from", days - 1) <= F.lit(last)))
                .select("product_id", F.col("valid_from").alias("changed_on"), "old_price",
                        F.col("price").alias("new_price")))
     near = ((F.col("product_id") == F.col("sold_id")) & (F.col("order_date") >= F.date_sub("changed_on", days))

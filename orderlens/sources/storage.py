@@ -46,12 +46,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "orderlens", job, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match the glob ``pattern``, in order."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -213,3 +213,23 @@ def test_rated_cancelled_order_is_reported_with_empty_times(spark, shop):
             cancelled.duration, cancelled.speed_kmh, cancelled.total_pizzas) == (105, 2, None, None, None, None, 1)
     delivered = report[(1, 2)]
     assert (delivered.prep_seconds, delivered.speed_kmh) == (615, Decimal("37.50"))
+
+
+@pytest.mark.parametrize("sizes, slope", [((1, 1, 1), None), ((2, 2), None), ((1, 2, 3), 10.0), ((4,), None), ((), None)])
+def test_no_trend_without_different_order_sizes(spark, sizes, slope):
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    lines = [(i, 1, 1, None, None, ts(3, 11, 0)) for i, size in enumerate(sizes) for _ in range(size)]
+    couriers = [(i, 1, f"2021-03-03 11:{10 * size + i % 2 * (slope is None)}:00", "1", "1", None)
+                for i, size in enumerate(sizes)]
+    found = B.prep_time_per_item(spark.createDataFrame(lines, SCHEMAS["customer_orders"]),
+                                 spark.createDataFrame(couriers, SCHEMAS["runner_orders"])).first()
+    assert found.n_orders == len(sizes)
+    assert (found.slope, found.correlation) == ((None, None) if slope is None else pytest.approx((slope, 1.0)))
+
+
+def test_equal_preparation_times_have_no_correlation(spark):
+    lines = [(i, 1, 1, None, None, ts(3, 11, 0)) for i in (1, 2, 2)]
+    couriers = [(i, 1, "2021-03-03 11:10:00", "1", "1", None) for i in (1, 2)]
+    found = B.prep_time_per_item(spark.createDataFrame(lines, SCHEMAS["customer_orders"]),
+                                 spark.createDataFrame(couriers, SCHEMAS["runner_orders"])).first()
+    assert tuple(found) == (2, 0.0, None)

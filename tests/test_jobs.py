@@ -196,17 +196,17 @@ def test_restart_after_a_stop_before_the_commit_record(spark, tiny, job):
     assert bag(run()) == first == bag(expected())
 
 
-def test_merging_rewrites_only_touched_ranges(spark):
-    from orderlens.sources.snapshots import KeyedTable
-    table = KeyedTable(spark, os.path.join(scratch(), "t"), "id", "id bigint, v int", range_size=10)
-    table.merge(spark.createDataFrame([(i, 0) for i in range(30)], "id bigint, v int"), 0)
-    before = table.ranges()
-    table.merge(spark.createDataFrame([(12, 1), (12, 1), (45, 1)], "id bigint, v int"), 1)
-    after = table.ranges()
-    assert {r for r in after if after[r] != before.get(r)} == {1, 4}
-    assert bag(table.latest()) == sorted([(i, int(i == 12)) for i in range(30)] + [(45, 1)], key=repr)
-    files = table.latest().inputFiles()
-    assert not any("snapshot=0" in f and "key_range=1" in f for f in files)
+def test_a_later_courier_row_replaces_the_stored_one(spark):
+    folder = scratch()
+    columns = SCHEMAS["runner_orders"]
+    first = spark.createDataFrame([(1, 7, None, "null", None, None), (2, 7, None, "3km", "9", "")], columns)
+    later = spark.createDataFrame([(1, 7, "2021-01-01 10:00:00", "5 km", "10mins", None), (3, 8, None, None, None, "x")], columns)
+    source, table, cp = (os.path.join(folder, n) for n in ("source", "table", "cp"))
+    for i, rows in enumerate((first, later)):
+        rows.coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+        stage([os.path.join(folder, f"part{i}")], source)
+        merged = loading.upsert_deliveries(spark, source, table, cp)
+    assert {r.order_id: r.distance and float(r.distance) for r in merged.collect()} == {1: 5.0, 2: 3.0, 3: None}
 
 
 def test_old_snapshots_of_a_running_job_are_removed(spark):

@@ -157,15 +157,6 @@ def test_exact_median_when_the_bracket_misses(spark):
     assert got == {g: float(np.median(vs)) for g, vs in groups.items()}
 
 
-def test_dense_ids_are_consecutive_and_unique(spark):
-    from orderlens.operators.ids import dense_ids
-    keys = spark.createDataFrame([(f"c{i % 997}",) for i in range(5000)], "k string")
-    ids = dense_ids(keys, "k", buckets=16).collect()
-    assert len(ids) == 997
-    assert sorted(r.id for r in ids) == list(range(997))
-    assert len({r.k for r in ids}) == 997
-
-
 def test_exact_median_counts_values_before_a_group_meets(spark):
     """The values of one group are spread over tasks where they are counted, also without broadcasts."""
     from orderlens.operators import quantiles

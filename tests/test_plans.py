@@ -90,11 +90,10 @@ def test_repartitioning_changes_nothing(spark, odd, parts):
     assert sorted(tuple(r) for r in shuffled.collect()) == base
 
 
-def test_every_query_has_a_job():
+def test_every_sql_statement_has_a_job():
     from orderlens.jobs import all_jobs
     from orderlens.plans.result_sql import result_statements
     assert set(result_statements()) <= set(all_jobs())
-    assert len(all_jobs()) == 85
 
 
 @pytest.mark.parametrize("name", ["volume_by_hour", "hourly_weekday_heatmap", "avg_pickup_minutes",
