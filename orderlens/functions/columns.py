@@ -140,6 +140,17 @@ def elapsed_micros(start: str | Column, end: str | Column) -> Column:
     return micros.cast("bigint")
 
 
+def micros_since_epoch(ts: str | Column) -> Column:
+    """A zone-less timestamp as microseconds since 1970-01-01, whatever the session time zone."""
+    return elapsed_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def timestamp_of_micros(micros: str | Column) -> Column:
+    """The zone-less timestamp that lies ``micros`` after 1970-01-01."""
+    seconds = (col(micros).cast("decimal(20,0)") / MICROS_PER_SECOND).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def plus_minutes(ts: str | Column, minutes: str | Column) -> Column:
     """``ts`` moved by a decimal number of minutes, exactly and whatever the session time zone."""
     seconds = (col(minutes) * 60).cast("decimal(18,6)")

@@ -20,9 +20,8 @@ HOUR = 60 * C.MICROS_PER_MINUTE
 
 def _changes(intervals: DataFrame, begin: str, end: str, shifts: int, trips: int) -> DataFrame:
     """A row where each interval begins or ends within an hour, with the change in shifts and trips."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    spans = intervals.select("runner_id", C.elapsed_micros(epoch, begin).alias("begin"),
-                             C.elapsed_micros(epoch, end).alias("end")).where("end > begin")
+    spans = intervals.select("runner_id", C.micros_since_epoch(begin).alias("begin"),
+                             C.micros_since_epoch(end).alias("end")).where("end > begin")
     first = F.col("begin") - F.pmod("begin", F.lit(HOUR))
     hours = spans.withColumn("slot", F.explode(F.sequence(first, F.col("end") - 1, F.lit(HOUR))))
     edges = F.array(F.struct(F.greatest("begin", "slot").alias("at"), F.lit(1).alias("sign")),
