@@ -33,6 +33,7 @@ SCHEMAS: dict[str, str] = {
     "pizza_names": "pizza_id int, pizza_name string",
     "pizza_recipes": "pizza_id int, toppings string",
     "pizza_toppings": "topping_id int, topping_name string",
+    "pizza_prices": "entry_id bigint, pizza_id int, valid_from date, price int",
 }
 
 # Typed outputs written by the cleaning and loading jobs.

@@ -3,8 +3,8 @@
 The clock is the stream's watermark: the latest order time that has arrived.
 Each order sets a timer for the end of its waiting time, so its alert needs no
 further row of the order. A courier row withdraws the alert whenever it comes.
-The state keeps one short row per order, because lines and courier rows may
-arrive days apart and in either order.
+The state keeps every order's id, because lines and courier rows may arrive
+days apart and in either order.
 """
 
 from __future__ import annotations
@@ -27,49 +27,59 @@ from orderlens.sources.tables import table_path
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WAIT_MINUTES = 20
+# Orders with neighbouring ids that share a state.
+TOGETHER = 256
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EVENT_SCHEMA = "order_id bigint, order_time timestamp_ntz, alert_time timestamp_ntz, withdrawn boolean"
 
 
 class Waiting(StatefulProcessor):
-    """Per order: whether a courier took it, the order times that wait for their timer, and those alerted."""
+    """Neighbouring orders: which ones a courier took, and the (order, time) pairs that wait or were alerted.
+
+    Reading and writing the state costs more than the work on it, so orders
+    share a state of bounded size, and a timer for the first of them that is due.
+    """
 
     def __init__(self, wait_minutes: int):
         self.wait = wait_minutes * 60_000
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("order", "taken boolean, waiting array<long>, alerted array<long>")
+        self.state = handle.getValueState("orders", "taken array<long>, waiting array<array<long>>, alerted array<array<long>>")
 
     def due(self, placed: int) -> int:
         """Timers count whole milliseconds, order times microseconds."""
         return -(-placed // 1000) + self.wait
 
+    def stored(self) -> tuple[set, set, set]:
+        taken, waiting, alerted = self.state.get() or ([], [], [])
+        return set(taken), set(map(tuple, waiting)), set(map(tuple, alerted))
+
+    def store(self, taken: set, waiting: set, alerted: set) -> None:
+        self.state.update((sorted(taken), sorted(map(list, waiting)), sorted(map(list, alerted))))
+        if waiting:
+            self.handle.registerTimer(min(self.due(placed) for _, placed in waiting))
+
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        taken, waiting, alerted = self.state.get() or (False, [], [])
-        if taken:
-            return
-        arrived = {row.placed for row in rows}
-        if None in arrived:
-            self.state.update((True, [], []))
-            for placed in alerted:
-                yield Row(order_id=key[0], placed=placed, withdrawn=True)
-            return
-        new = sorted(arrived.difference(waiting, alerted))
-        if new:
-            for time in {self.due(placed) for placed in new}:
-                self.handle.registerTimer(time)
-            self.state.update((False, [*waiting, *new], list(alerted)))
+        taken, waiting, alerted = self.stored()
+        for row in rows:
+            if row.placed is None:
+                taken.add(row.order_id)
+            else:
+                waiting.add((row.order_id, row.placed))
+        withdrawn = {order for order in alerted if order[0] in taken}
+        self.store(taken, {order for order in waiting - alerted if order[0] not in taken}, alerted - withdrawn)
+        for order_id, placed in withdrawn:
+            yield Row(order_id=order_id, placed=placed, withdrawn=True)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        taken, waiting, alerted = self.state.get()
-        late = [placed for placed in waiting if self.due(placed) <= expiredTimerInfo.getExpiryTimeInMs()]
-        if taken or not late:
-            return
-        self.state.update((False, [placed for placed in waiting if placed not in late], [*alerted, *late]))
-        for placed in late:
-            yield Row(order_id=key[0], placed=placed, withdrawn=False)
+        taken, waiting, alerted = self.stored()
+        late = {order for order in waiting if self.due(order[1]) <= timerValues.getCurrentWatermarkInMs()}
+        if late:
+            self.store(taken, waiting - late, alerted | late)
+        for order_id, placed in late:
+            yield Row(order_id=order_id, placed=placed, withdrawn=False)
 
     def close(self) -> None:
         pass
@@ -86,7 +96,7 @@ def start_unclaimed_orders(spark: SparkSession, orders: str, deliveries: str, ev
     taken = read_stream(spark, deliveries, "runner_orders", files_per_batch).select(
         "order_id", F.lit(None).cast("long").alias("placed"))
     rows = clocked.withWatermark("clock", "0 seconds").select("order_id", "placed").unionByName(taken)
-    found = (rows.groupBy("order_id")
+    found = (rows.withColumn("neighbours", F.floor(F.col("order_id") / TOGETHER)).groupBy("neighbours")
              .transformWithState(Waiting(wait_minutes), "order_id long, placed long, withdrawn boolean", "append", "eventTime"))
     order_time = C.timestamp_of_micros("placed")
     alerts = found.select("order_id", order_time.alias("order_time"),
