@@ -62,13 +62,13 @@ def word_table() -> np.ndarray:
 
 
 def folded(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """``codes`` through a table of the basic plane; later planes keep letters as they are."""
+    """``codes`` through a table of the basic plane; later planes keep letters, and digits if the table does."""
     out = table[np.minimum(codes, 0xFFFF)]
     high = np.flatnonzero(codes > 0xFFFF)
     if len(high):
         values, where = np.unique(codes[high], return_inverse=True)
-        out[high] = np.array([v if chr(v).isalnum() else 0 for v in values.tolist()],
-                             dtype=np.uint32)[where]
+        is_kept = str.isalnum if table[ord("0")] else str.isalpha
+        out[high] = np.array([v if is_kept(chr(v)) else 0 for v in values.tolist()], dtype=np.uint32)[where]
     return out
 
 
