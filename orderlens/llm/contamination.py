@@ -1,6 +1,6 @@
 """Finding benchmark questions in documents, also when their numbers and names were changed.
 
-Texts are reduced to templates: a number, a unit after a number and a name (a
+Texts are reduced to templates: a number (in digits or words), a unit after a number and a name (a
 capitalised word, wherever it stands) each become a placeholder of their type,
 and neighbouring numbers or names become one, so that "Paris" can turn into
 "New York". A second form of each text keeps names as words in any letter case,
@@ -30,13 +30,17 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles
          "mg", "g", "kg", "gram", "grams", "pound", "pounds", "ml", "l", "litre", "litres", "liter", "liters",
          "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month",
          "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degrees"]
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+ seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+# Shorter questions than a window are looked for with windows of their own length, down to this one.
+LEAST_WORDS = 3
 NUMBER, UNIT, NAME = (np.uint64(n) for n in (1, 2, 3))
 FOLDED = np.uint64(0xD6E8FEB86659FD93)  # keeps windows of the two forms apart
-WINDOW_SCHEMA = "folded boolean, place long, token long, window long, slots array<long>"
+WINDOW_SCHEMA = "folded boolean, words int, place long, token long, window long, slots array<long>"
 
 
 def word_types(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray,
-               units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+               units: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number and placeholder (0 if none) of every word, whether it opens a sentence or text,
     and whether a single character parts it from the word before."""
     kept = ta.folded(codes, table)
@@ -45,7 +49,7 @@ def word_types(codes: np.ndarray, bounds: np.ndarray, table: np.ndarray,
     opens, close = np.ones(len(starts), dtype=bool), np.zeros(len(starts), dtype=bool)
     if not len(starts):
         return hashes, text, hashes, opens, close
-    number = (codes[starts] >= 48) & (codes[starts] <= 57)
+    number = ((codes[starts] >= 48) & (codes[starts] <= 57)) | np.isin(hashes, numbers)
     after_number = np.zeros(len(starts), dtype=bool)
     after_number[1:] = number[:-1] & (text[1:] == text[:-1])
     unit = after_number & np.isin(hashes, units)
@@ -73,8 +77,8 @@ def merged_slots(hashes: np.ndarray, types: np.ndarray, opens: np.ndarray,
     return firsts, np.add.reduceat(parts, firsts) if len(firsts) else parts
 
 
-def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> DataFrame:
-    """(key, folded, place, token, window, slots) for the template windows of ``texts`` (key, text).
+def template_windows(texts: DataFrame, key: str, only: bytes | None = None, short: tuple[int, ...] = ()) -> DataFrame:
+    """(key, folded, words, place, token, window, slots) for the template windows of ``texts`` (key, text).
 
     ``folded`` windows keep names as words. ``place`` numbers the windows of a
     form, ``token`` says where they begin in the form with placeholders for
@@ -83,25 +87,26 @@ def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> D
 
     ``only`` is a bit map of wanted windows; others are left out where they
     arise. Without it the texts are questions: a capitalised word that only
-    opens sentences may be no name, and need not be filled alike. A text
-    shorter than a window has one.
+    opens sentences may be no name, and need not be filled alike. A question
+    shorter than a window has one of its own length; documents give windows of
+    these lengths (``short``) as well, in the form that keeps names.
     """
     table = ta.word_table()
-    units = ta.words(*ta.code_points(UNITS), table)[0]
+    units, numbers = (ta.words(*ta.code_points(words), table)[0] for words in (UNITS, NUMBER_WORDS))
     wanted = None if only is None else texts.sparkSession.sparkContext.broadcast(only)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("text").to_pylist()
             for start, stop in ta.text_chunks(rows):
-                hashes, text, types, opens, close = word_types(*ta.code_points(rows[start:stop]), table, units)
+                hashes, text, types, opens, close = word_types(*ta.code_points(rows[start:stop]), table, units, numbers)
                 alike = hashes
                 if wanted is None:
                     of_text = ta.mixed(hashes + ta.mixed(text))
                     alike = np.where((types == NAME) & opens & ~np.isin(of_text, of_text[(types == NAME) & ~opens]),
                                      np.uint64(0), hashes)
                 tokens = None
-                for folded in (False, True):
+                for folded, size in [(False, WINDOW_WORDS), (True, WINDOW_WORDS), *((True, words) for words in short)]:
                     slot = np.where(types == NAME, np.uint64(0), types) if folded else types
                     firsts, whole = merged_slots(hashes, slot, opens, close)
                     lasts = np.append(firsts[1:], len(hashes))[:len(firsts)] - 1
@@ -109,7 +114,8 @@ def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> D
                     if tokens is None:
                         tokens = np.searchsorted(firsts, np.arange(len(hashes)), side="right") - 1
                         tokens -= np.searchsorted(owners, text)
-                    found, owner = ta.shingles(np.where(slot > 0, slot, whole), owners, stop - start, WINDOW_WORDS)
+                    found, owner = ta.shingles(np.where(slot > 0, slot, whole), owners, stop - start, size)
+                    found = ta.mixed(found) if size < WINDOW_WORDS else found
                     found = found ^ FOLDED if folded else found
                     counts = np.bincount(owners, minlength=stop - start)
                     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
@@ -118,16 +124,17 @@ def template_windows(texts: DataFrame, key: str, only: bytes | None = None) -> D
                         keep = may_hold(wanted.value, found)
                         found, owner, place, at = found[keep], owner[keep], place[keep], at[keep]
                     values = np.stack([np.where(slot == NAME, alike[lasts], whole), whole]) * (slot > 0)
-                    span = np.minimum(counts[owner], WINDOW_WORDS)[:, None] > np.arange(WINDOW_WORDS)
+                    span = np.minimum(counts[owner], size)[:, None] > np.arange(WINDOW_WORDS)
                     cells = np.minimum(at[:, None] + np.arange(WINDOW_WORDS), len(slot) - 1)
                     slots = np.concatenate([values[0][cells] * span, values[1][cells] * span], axis=1)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(key).slice(start, stop - start).take(pa.array(owner)),
-                         pa.array(np.full(len(owner), folded)), pa.array(place), pa.array(tokens[firsts[at]]),
+                         pa.array(np.full(len(owner), folded)),
+                         pa.array(np.minimum(counts[owner], size), pa.int32()), pa.array(place), pa.array(tokens[firsts[at]]),
                          pa.array(found.view(np.int64)),
                          pa.ListArray.from_arrays(pa.array(np.arange(len(owner) + 1, dtype=np.int32) * 2 * WINDOW_WORDS),
                                                   pa.array(slots.view(np.int64).ravel()))],
-                        names=[key, "folded", "place", "token", "window", "slots"])
+                        names=[key, "folded", "words", "place", "token", "window", "slots"])
 
     return (texts.where(F.col("text").isNotNull()).select(F.col(key).cast("long"), "text")
             .mapInArrow(windows, f"{key} long, {WINDOW_SCHEMA}"))
@@ -140,14 +147,18 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     the share of the item's windows found in consistently filled copies, at
     least ``coverage``, in the form of the texts that shows more; ``verbatim``
     tells that no slot was changed. An item that is there word for word, in any
-    letter case, is always found. Null and wordless texts hold nothing and are
+    letter case, is always found, unless it has fewer than ``LEAST_WORDS``
+    words: such texts are no evidence. Of items shorter than a window, copies
+    may differ in numbers only. Null and wordless texts hold nothing and are
     found nowhere.
     """
     items = write_table(template_windows(benchmark, "item_id"),
                         f"{run_folder(docs.sparkSession, 'contamination')}/items")
     folded, place = F.col("folded"), F.col("place")
     sizes = items.groupBy("item_id").agg(F.count_if(~folded).alias("windows"), F.count_if(folded).alias("folded_windows"))
-    found = template_windows(docs, "doc_id", only=bit_map(items, F.col("window")))
+    lengths = items.where(folded & (F.col("words") < WINDOW_WORDS) & (F.col("words") >= LEAST_WORDS)).select("words").distinct()
+    short = tuple(row.words for row in lengths.collect())  # at most a few lengths
+    found = template_windows(docs, "doc_id", only=bit_map(items, F.col("window")), short=short)
     matches = (found.select("doc_id", "window", F.col("token").alias("at"), F.col("slots").alias("filled"))
                .join(items, "window").withColumn("same", F.col("slots") == F.col("filled")))
     pairs = F.filter(F.arrays_zip(F.slice("slots", 1, WINDOW_WORDS).alias("slots"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import text_arrays as ta
 from orderlens.llm.linear_svm import fit_hinge, fit_sigmoid, sigmoid
-from orderlens.llm.samples import sample_per_label
+from orderlens.llm.samples import sample_per_label, thinned
 
 # Languages by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -112,6 +112,8 @@ class LanguageModel:
 
     def predict(self, rows: np.ndarray) -> tuple[list[str], np.ndarray]:
         names = sorted(self.families)
+        if not names:
+            return [UNDETERMINED] * len(rows), np.zeros(len(rows))
         family, score = self.vote(names, self.between, rows)
         languages = [""] * len(rows)
         for number, name in enumerate(names):
@@ -146,7 +148,8 @@ def fit_languages(rows: np.ndarray, languages: np.ndarray) -> LanguageModel:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows (doc_id, text, lang) with text and lang present.
 
-    The fit reads at most ``per_language`` texts of each language.
+    The fit reads at most ``per_language`` texts of each language. Without any
+    such row the model knows no language, and every text is ``und`` to it.
     """
     table = ta.letter_table()
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()
@@ -162,10 +165,12 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
                      pa.array([r.astype(np.float16).tobytes() for r in rows], pa.binary())],
                     names=["lang", "features"])
 
-    sample = (sample_per_label(usable.select("doc_id", "text", "lang"), "lang", per_language)
+    sizes = {row.lang: row["count"] for row in usable.groupBy("lang").count().collect()}  # one row a language
+    few = thinned(usable.select("doc_id", "text", "lang"), "lang", sizes, per_language)
+    sample = (sample_per_label(few, "lang", per_language)
               .mapInArrow(features, "lang string, features binary")).toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel({}, [], {})
     rows = np.stack([np.frombuffer(f, dtype=np.float16) for f in sample["features"]]).astype(np.float32)
     return fit_languages(rows, sample["lang"].to_numpy(dtype=object))
 

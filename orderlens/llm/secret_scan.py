@@ -12,6 +12,7 @@ cover, also in a corpus where these find little.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,7 +51,7 @@ COMMON_WORDS = """about account action address after again against application a
 BEFORE, VALUE, AFTER = 24, 40, 8
 WIDTH, FILTERS, KERNEL, ALPHABET = BEFORE + VALUE + AFTER, 24, 5, 98
 SAMPLE_PER_LABEL = 1500
-FEW_TOKENS = 200
+ORDINARY_TEXTS, TOKENS_PER_TEXT = 3000, 6
 RECALL = 0.95
 
 Span = tuple[int, int, int]  # start, kind number, end
@@ -79,11 +80,11 @@ def left_over(text: str, start: int, stop: int, spans: list[Span]) -> Iterator[t
 
 
 def windows(text: str, start: int, stop: int) -> list[str]:
-    """The characters that the network sees of a token: all of it, in windows of ``WIDTH``."""
+    """The characters that the network sees of a token: all of it, in windows of ``WIDTH``; the last ends with it."""
     return [text[max(0, at - BEFORE):at].rjust(BEFORE, "\0")
             + text[at:min(at + VALUE, stop)].ljust(VALUE, "\0")
             + text[min(at + VALUE, stop):min(at + VALUE, stop) + AFTER].ljust(AFTER, "\0")
-            for at in range(start, max(stop - VALUE // 2, start + 1), VALUE)]
+            for at in [*range(start, stop - VALUE, VALUE), max(start, stop - VALUE)]]
 
 
 def encoded(samples: list[str]) -> np.ndarray:
@@ -210,57 +211,75 @@ def compounds(samples: list[str], seed: int = 13) -> list[str]:
     return out
 
 
-def findings_and_words(docs: DataFrame, every_text: bool = False) -> DataFrame:
-    """(doc_id, sample, secret): every pattern finding, and ordinary tokens of the same texts or of every text.
+def identifiers(samples: list[str], seed: int = 19) -> list[str]:
+    """Copies of surroundings around made-up ids that are no keys: UUIDs and the names that devices give files."""
+    random = np.random.default_rng(seed)
+    out = []
+    for number, sample in enumerate(samples):
+        if number % 2:
+            value = str(uuid.UUID(bytes=random.bytes(16), version=4))
+        else:
+            day = f"{random.integers(1990, 2040)}{random.integers(1, 13):02}{random.integers(1, 29):02}"
+            clock = f"{random.integers(24):02}{random.integers(60):02}{random.integers(60):02}"
+            kind = ["IMG", "DSC", "VID", "Screenshot", "scan", "backup", "report", "PXL"][random.integers(8)]
+            rest = [COMMON_WORDS[random.integers(len(COMMON_WORDS))] for _ in range(random.integers(3))]
+            value = "_-"[number // 2 % 2].join([kind, day, clock, *rest])[:VALUE]
+        out.append(sample[:BEFORE] + value.ljust(VALUE, "\0") + sample[BEFORE + VALUE:])
+    return out
+
 
-    Each such text gives its longest ordinary tokens and those with digits.
+def findings_and_words(docs: DataFrame, ordinary_texts: int, tokens_per_text: int) -> DataFrame:
+    """(doc_id, sample, secret): every pattern finding, and ordinary tokens of about ``ordinary_texts`` texts.
+
+    Each of those texts, chosen by a hash of its id, gives its
+    ``tokens_per_text`` longest ordinary tokens, those with digits first.
     """
+    texts, steps = docs.where(F.col("text").isNotNull()), 1 << 30
+    share = int(min(1.0, ordinary_texts / max(texts.count(), 1)) * steps)
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, samples, secret = [], [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc, text, chosen_text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "chosen"))):
                 spans = pattern_spans(text)
-                if not spans and not every_text:
-                    continue
                 chosen = {}
                 for start, kind, stop in spans:
                     at = ASSIGNMENT.match(text, start).start(2) if kind == 0 else start
                     chosen[at] = (windows(text, at, stop)[0], 1)
-                tokens = sorted((m for m in WORDS.finditer(text)
-                                 if not any(s < m.end() and m.start() < e for s, _, e in spans)),
-                                key=lambda m: (not re.search("[0-9]", m[0]), m.start() - m.end()))
-                for m in tokens[:6]:
-                    chosen[m.start()] = (windows(text, m.start(), m.end())[0], 0)
+                if chosen_text:
+                    tokens = sorted((m for m in WORDS.finditer(text)
+                                     if not any(s < m.end() and m.start() < e for s, _, e in spans)),
+                                    key=lambda m: (not re.search("[0-9]", m[0]), m.start() - m.end()))
+                    for m in tokens[:tokens_per_text]:
+                        chosen[m.start()] = (windows(text, m.start(), m.end())[0], 0)
                 for sample, is_secret in chosen.values():
                     ids.append(doc), samples.append(sample), secret.append(is_secret)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(samples, pa.string()),
                                               pa.array(secret, pa.int32())], names=["doc_id", "sample", "secret"])
 
-    return (docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("ordinary")), F.lit(steps)) < share
+    return (texts.select(F.col("doc_id").cast("long"), "text", chosen.alias("chosen"))
             .mapInArrow(label, "doc_id long, sample string, secret int"))
 
 
-def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL, recall: float = RECALL) -> SecretModel:
+def train(docs: DataFrame, per_label: int = SAMPLE_PER_LABEL, recall: float = RECALL,
+          ordinary_texts: int = ORDINARY_TEXTS, tokens_per_text: int = TOKENS_PER_TEXT) -> SecretModel:
     """Learn from at most ``per_label`` findings and as many ordinary tokens of ``docs``.
 
-    A fifth of them is kept out of the fit. On that part the output becomes a
-    probability, and the threshold is set halfway between the highest one that
-    still reports the share ``recall`` of its findings and the most suspicious
-    ordinary token, so that it never costs more findings than that. Where texts
-    with findings hold few ordinary tokens, those of all texts are used.
+    Findings come from all texts, ordinary tokens from about ``ordinary_texts``
+    of them, ``tokens_per_text`` from each. A fifth is kept out of the fit. On
+    that part the output becomes a probability, and the threshold is set
+    halfway between the highest one that still reports the share ``recall`` of
+    its findings and the most suspicious ordinary token, so that it never costs
+    more findings than that.
     """
-    def labelled(every_text: bool) -> tuple[list[str], list[str]]:
-        sample = sample_per_label(findings_and_words(docs, every_text), "secret", per_label).toPandas()
-        sample = sample.sort_values(["secret", "doc_id", "sample"])
-        return tuple(sample.loc[sample["secret"] == kind, "sample"].tolist() for kind in (1, 0))
-
-    found, ordinary = labelled(False)
-    if len(ordinary) < FEW_TOKENS:
-        found, ordinary = labelled(True)
+    sample = sample_per_label(findings_and_words(docs, ordinary_texts, tokens_per_text), "secret", per_label).toPandas()
+    sample = sample.sort_values(["secret", "doc_id", "sample"])
+    found, ordinary = (sample.loc[sample["secret"] == kind, "sample"].tolist() for kind in (1, 0))
     ordinary = ordinary or ["\0" * WIDTH]
     repeated = ordinary * (1 + 600 // len(ordinary))
     positive = found + varied(found * (1 + 600 // max(len(found), 1))) + with_keys(repeated[:600])
-    ordinary = ordinary + compounds(repeated)
+    ordinary = ordinary + compounds(repeated) + identifiers(repeated[:600])
     codes = encoded(positive + ordinary)
     labels = np.concatenate([np.ones(len(positive)), np.zeros(len(ordinary))])
     kept = np.random.default_rng(1).random(len(labels)) < 0.2
