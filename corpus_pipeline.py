@@ -17,11 +17,21 @@ from orderlens.llm.queries import held_out, read
 from orderlens.sources.storage import run_folder, write_table
 
 
+# Texts from this length on tell their language; of shorter ones, only those without a letter are dropped.
+SURE_CHARS = 40
+# A text is in no known language if it scores far below nearly all documents that the model has not learned from.
+NEARLY_ALL, FAR_BELOW = 0.0005, 0.8
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
+    """Drop documents without a letter, and texts that are in none of the languages of the corpus."""
     model = language.train(docs.where(~held_out(F.col("doc_id"))))
-    rejected = language.predict_language(docs, model).where(F.col("lang_pred") == language.UNDETERMINED)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    long = F.char_length(F.coalesce("text", F.lit(""))) >= SURE_CHARS
+    scored = write_table(language.predict_language(docs.where(long), model), run_folder(spark, "language_scores"))
+    usual = scored.where(held_out(F.col("doc_id"))).agg(F.percentile_approx("score", NEARLY_ALL, 10_000)).first()[0]
+    unknown = scored.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < FAR_BELOW * (usual or 0)))
+    blank = language.predict_language(docs.where(~long), model).where(F.col("lang_pred") == language.UNDETERMINED)
+    return docs.join(unknown.unionByName(blank).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
