@@ -98,17 +98,19 @@ def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
     its own last quarter.
     """
     docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = spot_signatures.fingerprints(docs)
-    marked = spot_signatures.with_next(marked, "doc_id", F.struct("text", "spots"), "next")
+    anchors = spot_signatures.ANCHORS + spot_signatures.common_words(docs)
+    rows = spot_signatures.with_next(docs, "doc_id", F.col("text"), "next")
     size = F.char_length("text")
     changed = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next.text", F.lit(1), changed))
-    compared = spot_signatures.with_signatures(marked.withColumn("edited", edited), "edited", "edited_spots")
+    edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next", F.lit(1), changed))
+    compared = spot_signatures.fingerprints(rows.withColumn("edited", edited), anchors)
+    compared = spot_signatures.with_signatures(compared, "edited", "edited_spots", anchors)
+    compared = spot_signatures.with_signatures(compared, "next", "next_spots", anchors)
     return compared.select(
         "doc_id", size.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint", spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-        spot_signatures.likeness(F.col("spots"), F.col("next.spots")).alias("near_next"))
+        spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
 
 
 def run_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

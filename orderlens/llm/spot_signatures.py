@@ -5,7 +5,10 @@ menus and lists, so they make good anchors. Each anchor, with the chain of
 the next two words that are not common themselves, is a spot signature. The
 set of a text's signatures is its fingerprint; two texts are compared by the
 Jaccard similarity of their sets. The sizes of two sets bound how alike they
-can be, so sets are dealt out by size and only near sizes are compared.
+can be, so ``near_pairs`` deals sets out by size and compares only near sizes.
+
+The listed common words are of four languages. For a corpus with others,
+``common_words`` finds the words that play this part in its remaining texts.
 
 Everything is written with built-in functions, so no text leaves Spark.
 """
@@ -17,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.sources.storage import run_folder, write_table
+
 # Frequent function words of English, German, French and Spanish.
 ANCHORS = ["the", "of", "and", "to", "in", "is", "that", "for", "it", "was", "with", "as", "on", "be", "by", "this",
            "are", "from", "or", "an", "a", "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "des", "auf",
@@ -24,25 +29,50 @@ ANCHORS = ["the", "of", "and", "to", "in", "is", "that", "for", "it", "was", "wi
            "dans", "pour", "pas", "au", "sur", "un", "une", "el", "los", "las", "y", "en", "se", "del", "por", "con",
            "no", "su", "al", "lo"]
 CHAIN_WORDS = 2
+# Where fewer of a text's words than this share are anchors, its own language may have others.
+FEW_ANCHORS = 0.01
+MOST_COMMON = 40
+# Rows of one signature that are joined in one task.
+KEY_SHARE = 1000
 # Rows whose ids agree above these bits are ordered together; ids are unique, so such a group is bounded.
 GROUP_BITS = (10, 24)
 
 
-def with_signatures(rows: DataFrame, text: str, name: str, chain_words: int = CHAIN_WORDS) -> DataFrame:
+def _words(text: str) -> Column:
+    """Lower-case words of column ``text``, one space between them; null counts as empty."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+
+
+def common_words(docs: DataFrame, most: int = MOST_COMMON) -> list[str]:
+    """The most frequent words of the texts of ``docs`` in which ``ANCHORS`` hardly occur.
+
+    At most ``most`` words that occur twice or more; equal counts go by the
+    word. The list is empty if every text has anchors enough.
+    """
+    words = docs.select(F.split(F.trim(_words("text")), " ").alias("words"))
+    known = F.size(F.filter("words", lambda word: word.isin(ANCHORS)))
+    counts = (words.where(known < F.size("words") * FEW_ANCHORS).select(F.explode("words").alias("word"))
+              .where(~F.col("word").isin("", *ANCHORS)).groupBy("word").count().where("count > 1"))
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
+def with_signatures(rows: DataFrame, text: str, name: str, anchors: list[str] = ANCHORS,
+                    chain_words: int = CHAIN_WORDS) -> DataFrame:
     """``rows`` with the sorted distinct signature hashes of column ``text`` as ``name``.
 
-    Of several common words in a row only the last is an anchor. A text
-    without a full chain has one signature, its words as a whole; null counts
-    as empty.
+    ``anchors`` are lower-case words of letters and digits. Of several in a
+    row only the last counts. A text without a full chain has one signature,
+    the text as a whole; null counts as empty.
     """
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")
-    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), rf"(?<= )({'|'.join(ANCHORS)})(?= )", "~$1")
+    spaced = F.concat(F.lit(" "), _words(text), F.lit(" "))
+    marked = F.regexp_replace(spaced, rf"(?<= )({'|'.join(anchors)})(?= )", "~$1")
     single = F.regexp_replace(marked, " ~[^ ]+(?= ~)", "")
     chain = rf"~(?=([^ ]+ [^ ]+(?:(?: ~[^ ]+)? [^ ~]+){{{chain_words - 1}}}))"
     spots = F.array_distinct(F.transform("_chains", lambda s: F.xxhash64(F.regexp_replace(s, " ~[^ ]+", ""))))
+    whole = F.xxhash64(F.coalesce(text, F.lit("")))
     # Steps of their own, so that no pattern is matched again for each use of its result.
     return (rows.withColumn("_chains", F.regexp_extract_all(single, F.lit(chain), F.lit(1)))
-            .withColumn(name, F.when(F.size("_chains") > 0, F.array_sort(spots)).otherwise(F.array(F.xxhash64(text))))
+            .withColumn(name, F.when(F.size("_chains") > 0, F.array_sort(spots)).otherwise(F.array(whole)))
             .drop("_chains"))
 
 
@@ -51,7 +81,7 @@ def size_group(spots: Column, similarity: float = 0.8) -> Column:
 
     Sets at least ``similarity`` alike lie in the same range or in neighbouring ones.
     """
-    return F.floor(F.log(F.size(spots).cast("double")) / -math.log(similarity)).cast("int")
+    return F.floor(F.log(F.size(spots).cast("double")) / -math.log(similarity) + 1e-9).cast("int")
 
 
 def fingerprint(spots: Column) -> Column:
@@ -95,6 +125,51 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
             .drop("_range", "_value", "_next", "_far", "_place"))
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
+def fingerprints(docs: DataFrame, anchors: list[str] = ANCHORS) -> DataFrame:
     """``docs`` (doc_id, text) with ``spots`` (signature set) and ``fingerprint``."""
-    return with_signatures(docs, "text", "spots").withColumn("fingerprint", fingerprint(F.col("spots")))
+    return with_signatures(docs, "text", "spots", anchors).withColumn("fingerprint", fingerprint(F.col("spots")))
+
+
+def representatives(marked: DataFrame) -> DataFrame:
+    """(fingerprint, doc_id, spots): the smallest id for each fingerprint of ``marked``, with its signatures."""
+    return marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.any_value("spots").alias("spots"))
+
+
+def near_pairs(marked: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(a, b, likeness) for all different fingerprints of ``marked`` that are at least this alike.
+
+    ``marked`` comes from ``fingerprints``; a and b are ``representatives``,
+    a the one with the smaller set (or id). Two sets are compared only if
+    their size ranges are equal or neighbours, and if one of the rarest
+    signatures of each is common to both: those after them are too few to
+    make up the similarity. A signature of many documents is dealt over
+    tasks. Repeated rows count once; an empty table has no pairs.
+    """
+    sets = write_table(representatives(marked), f"{run_folder(marked.sparkSession, 'near_fingerprints')}/sets")
+    single = sets.select("doc_id", F.size("spots").alias("size"), size_group(F.col("spots"), similarity).alias("range"),
+                         F.explode("spots").alias("spot"))
+    known = single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
+    # Signatures of one document only are the rarest, so they come before all others.
+    rarest = Window.partitionBy("doc_id").orderBy("n", "spot")
+    held = F.count("*").over(Window.partitionBy("doc_id"))
+    place = F.col("size") - held + F.row_number().over(rarest) - 1
+    first = (single.join(known, "spot").withColumn("place", place)
+             .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-6))
+             .withColumn("shares", F.ceil(F.col("n") / KEY_SHARE)))
+    small = (first.withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares"))
+             .select("spot", "range", "share", F.col("doc_id").alias("a"), F.col("size").alias("a_size"),
+                     F.col("place").alias("a_place")))
+    large = (first.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+             .withColumn("range", F.explode(F.array(F.col("range"), F.col("range") - 1)))
+             .select("spot", "range", "share", F.col("doc_id").alias("b"), F.col("size").alias("b_size"),
+                     F.col("place").alias("b_place")))
+    # What two sets can have in common from this signature on must suffice.
+    possible = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    needed = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = (small.join(large, ["spot", "range", "share"])
+             .where((F.struct("a_size", "a") < F.struct("b_size", "b")) & (possible >= needed))
+             .select("a", "b").distinct())
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("spots").alias("a_spots")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("spots").alias("b_spots")), "b")
+            .select("a", "b", likeness(F.col("a_spots"), F.col("b_spots"), similarity).alias("likeness"))
+            .where(F.col("likeness") >= similarity))
