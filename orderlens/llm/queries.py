@@ -103,9 +103,9 @@ def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
     size = F.char_length("text")
     changed = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - changed), F.substring("next", F.lit(1), changed))
-    compared = spot_signatures.fingerprints(rows.withColumn("edited", edited), anchors)
-    compared = spot_signatures.with_signatures(compared, "edited", "edited_spots", anchors)
-    compared = spot_signatures.with_signatures(compared, "next", "next_spots", anchors)
+    compared = spot_signatures.fingerprints(rows, anchors)
+    compared = spot_signatures.with_next_signatures(compared, "doc_id", "next", "next_spots", anchors)
+    compared = spot_signatures.with_signatures(compared.withColumn("edited", edited), "edited", "edited_spots", anchors)
     return compared.select(
         "doc_id", size.cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint", spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),

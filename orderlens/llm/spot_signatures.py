@@ -16,6 +16,7 @@ Everything is written with built-in functions, so no text leaves Spark.
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def common_words(docs: DataFrame, most: int = MOST_COMMON) -> list[str]:
     return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
+def _any_of(words: list[str]) -> str:
+    """Pattern of any of ``words``, with one branch for each first letter, which is much faster than one a word."""
+    return "|".join(f"{first}(?:{'|'.join(word[1:] for word in same)})"
+                    for first, same in groupby(sorted(set(words)), key=lambda word: word[0]))
+
+
 def with_signatures(rows: DataFrame, text: str, name: str, anchors: list[str] = ANCHORS,
                     chain_words: int = CHAIN_WORDS) -> DataFrame:
     """``rows`` with the sorted distinct signature hashes of column ``text`` as ``name``.
@@ -65,7 +72,7 @@ def with_signatures(rows: DataFrame, text: str, name: str, anchors: list[str] =
     the text as a whole; null counts as empty.
     """
     spaced = F.concat(F.lit(" "), _words(text), F.lit(" "))
-    marked = F.regexp_replace(spaced, rf"(?<= )({'|'.join(anchors)})(?= )", "~$1")
+    marked = F.regexp_replace(spaced, f" ({_any_of(anchors)})(?= )", " ~$1")
     single = F.regexp_replace(marked, " ~[^ ]+(?= ~)", "")
     chain = rf"~(?=([^ ]+ [^ ]+(?:(?: ~[^ ]+)? [^ ~]+){{{chain_words - 1}}}))"
     spots = F.array_distinct(F.transform("_chains", lambda s: F.xxhash64(F.regexp_replace(s, " ~[^ ]+", ""))))
@@ -106,7 +113,8 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
 
     ``key`` holds unique integers. Neighbours are found within ranges of the
     key. Only the first value of each range crosses to the range before it,
-    and those ranges are ordered within wider ones.
+    and those ranges are ordered within wider ones. The result is partitioned
+    by the range, which stays as column ``_range``.
     """
     order = Window.partitionBy("_range").orderBy(key)
     rows = (rows.withColumns({"_range": F.shiftright(key, GROUP_BITS[0]), "_value": value})
@@ -122,7 +130,7 @@ def with_next(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     across = (rows.where("_place = 1").select("_range", F.struct("_value").alias("_far")).join(before, "_range")
               .select(F.col("_before").alias("_range"), "_far"))
     return (rows.join(across, "_range").withColumn(name, F.coalesce("_next", "_far")["_value"])
-            .drop("_range", "_value", "_next", "_far", "_place"))
+            .drop("_value", "_next", "_far", "_place"))
 
 
 def fingerprints(docs: DataFrame, anchors: list[str] = ANCHORS) -> DataFrame:
@@ -130,6 +138,19 @@ def fingerprints(docs: DataFrame, anchors: list[str] = ANCHORS) -> DataFrame:
     return with_signatures(docs, "text", "spots", anchors).withColumn("fingerprint", fingerprint(F.col("spots")))
 
 
+def with_next_signatures(marked: DataFrame, key: str, text: str, name: str, anchors: list[str]) -> DataFrame:
+    """``marked`` with the signatures of the next row as ``name``.
+
+    ``marked`` comes from ``with_next``, which put the next text into column
+    ``text``, and has its own signatures in ``spots``. Only the last text of
+    each range is matched again.
+    """
+    known = F.lead("spots").over(Window.partitionBy("_range").orderBy(key))
+    rows = marked.withColumn("_known", known).withColumn("_rest", F.when(F.col("_known").isNull(), F.col(text)))
+    return (with_signatures(rows, "_rest", "_far", anchors).withColumn(name, F.coalesce("_known", "_far"))
+            .drop("_known", "_rest", "_far"))
+
+
 def representatives(marked: DataFrame) -> DataFrame:
     """(fingerprint, doc_id, spots): the smallest id for each fingerprint of ``marked``, with its signatures."""
     return marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.any_value("spots").alias("spots"))
