@@ -56,10 +56,11 @@ def append_batch(df: DataFrame, path: str, batch_id: str | int) -> bool:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str,
-                 batch_id: str | int | None = None) -> DataFrame:
-    """The table at ``path``, or only the batch ``batch_id`` of it."""
+                 batch_id: str | int | None = None, without: str | int | None = None) -> DataFrame:
+    """The table at ``path``, or only the batch ``batch_id`` of it, or all but the batch ``without``."""
     batch = "*" if batch_id is None else batch_id
     stored = committed_attempts(spark, os.path.join(path, f"{BATCH_COLUMN}={batch}"))
+    stored.pop(f"{BATCH_COLUMN}={without}", None)
     if not stored:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*stored.values())

@@ -13,7 +13,9 @@ resumes where it left off:
   replayed, so that its state is saved;
 * split outputs (valid and quarantined ratings) are written per batch into
   folders named by the batch number; a replayed batch whose folders are
-  already committed writes nothing.
+  already committed writes nothing;
+* alerts are written per batch in the same way, and readers take one complete
+  write of each batch, so a replayed batch repeats none.
 
 Late rows (older timestamps arriving after newer ones) are counted like any
 other: none of these results is windowed by event time, so no watermark
@@ -33,10 +35,10 @@ from orderlens.plans.deliveries import clean_lines, timed_deliveries
 from orderlens.plans.loading import rating_in_range
 from orderlens.plans.loyalty import menu_items
 from orderlens.sources.snapshots import Snapshots
-from orderlens.sources.storage import run_folder
-from orderlens.sources.streams import FILES_PER_BATCH, read_stream
+from orderlens.sources.storage import run_folder, write_attempt
+from orderlens.sources.streams import FILES_PER_BATCH, disk_state, read_stream
 from orderlens.sources.tables import RATING_SCHEMA, read_table, table_path
-from orderlens.sources.writers import append_batch, read_batches
+from orderlens.sources.writers import BATCH_COLUMN, append_batch, read_batches
 
 RUN_TO_END = {"availableNow": True}
 
@@ -147,17 +149,28 @@ def start_late_delivery_alerts(spark: SparkSession, orders: str, deliveries: str
     """Append one alert per delivery that took longer than promised.
 
     Order lines and courier rows may arrive in any order and any time apart,
-    so the state store keeps one short row for each order and each delivery.
+    so one short state row per order keeps its times and its delivery for good,
+    on disk. A batch looks at the orders it has rows of, and leaves out alerts
+    that earlier batches raised.
     """
-    placed = (read_stream(spark, orders, "customer_orders", files_per_batch)
-              .select("order_id", "order_time").dropDuplicates())
+    placed = read_stream(spark, orders, "customer_orders", files_per_batch).select("order_id", "order_time")
     done = (timed_deliveries(read_stream(spark, deliveries, "runner_orders", files_per_batch))
-            .select("order_id", "runner_id", "delivered_at").dropDuplicates(["order_id"]))
+            .select("order_id", F.struct("delivered_at", "runner_id").alias("delivery")))
+    known = (placed.unionByName(done, allowMissingColumns=True).groupBy("order_id")
+             .agg(F.collect_set("order_time").alias("order_times"), F.min("delivery").alias("delivery")))
     taken = C.elapsed_micros("order_time", "delivered_at")
-    late = (placed.join(done, "order_id").where(taken > promise_minutes * C.MICROS_PER_MINUTE)
-            .select("order_id", "order_time", "runner_id", "delivered_at",
-                    (taken / C.MICROS_PER_MINUTE).alias("minutes_taken")))
-    return _start(late.writeStream.format("parquet").option("path", alerts), checkpoint, trigger)
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        late = (batch.select("order_id", F.explode("order_times").alias("order_time"), "delivery.runner_id",
+                             "delivery.delivered_at")
+                .where(taken > promise_minutes * C.MICROS_PER_MINUTE)
+                .withColumn("minutes_taken", taken / C.MICROS_PER_MINUTE))
+        raised = read_batches(batch.sparkSession, alerts, ALERT_SCHEMA, without=batch_id)
+        # Also when a batch is replayed, since its state is saved while its alerts are computed.
+        write_attempt(late.join(raised, ["order_id", "order_time"], "left_anti"), f"{alerts}/{BATCH_COLUMN}={batch_id}")
+
+    with disk_state(spark):
+        return _start(known.writeStream.outputMode("update").foreachBatch(raise_alerts), checkpoint, trigger)
 
 
 def stream_clean_order_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -199,7 +212,7 @@ def stream_late_delivery_alerts(spark: SparkSession, orders: str, deliveries: st
                                 promise_minutes: int = 45, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the alerts to the end of their input; return the alerts table."""
     _finish(start_late_delivery_alerts(spark, orders, deliveries, alerts, checkpoint, promise_minutes, files_per_batch))
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts)
+    return read_batches(spark, alerts, ALERT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -297,3 +298,30 @@ def test_late_alerts_are_raised_once_whatever_arrives_first(spark, tiny):
     resumed = streaming.stream_late_delivery_alerts(spark, orders, couriers, alerts, cp)
     at_once = streaming.stream_late_delivery_alerts(spark, orders, couriers, alerts + "2", cp + "2")
     assert bag(resumed) == bag(at_once) and bag(at_once)
+
+
+def test_late_alerts_keep_one_state_on_disk_and_cover_every_order_time(spark):
+    folder, day = scratch(), "2021-05-01 "
+    orders, couriers, alerts, cp = (os.path.join(folder, n) for n in ("orders", "couriers", "alerts", "cp"))
+
+    def arrive(order_times=(), delivery_of=()):
+        lines = spark.createDataFrame([(o, 1, 1, None, None, dt.datetime.fromisoformat(day + t)) for o, t in order_times],
+                                      SCHEMAS["customer_orders"])
+        rows = spark.createDataFrame([(o, 7, f"{day}12:30:00", "3 km", "30 minutes", None) for o in delivery_of],
+                                     SCHEMAS["runner_orders"])
+        for df, source in ((lines, orders), (rows, couriers)):
+            df.coalesce(1).write.mode("append").parquet(source)
+        found = streaming.stream_late_delivery_alerts(spark, orders, couriers, alerts, cp)
+        return sorted((r.order_id, r.order_time.strftime("%H:%M"), r.minutes_taken) for r in found.collect())
+
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    first = [(1, "12:00", 60.0), (1, "12:05", 55.0)]
+    assert arrive([(1, "12:00:00"), (1, "12:00:00"), (1, "12:05:00"), (1, "12:15:00"), (2, "12:00:00")], [1, 1, 3]) == first
+    second = first + [(1, "12:10", 50.0), (2, "12:00", 60.0), (3, "12:14", 46.0)]
+    assert arrive([(1, "12:00:00"), (1, "12:10:00"), (3, "12:14:00")], [1, 2]) == second
+    forget_last_commit(cp)
+    assert arrive([(2, "12:00:00")], [3]) == second
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+    kept = {os.path.splitext(name)[1] for _, _, names in os.walk(os.path.join(cp, "state")) for name in names}
+    assert ".changelog" in kept and ".delta" not in kept  # memory need not hold every order
+    assert [n for n in os.listdir(os.path.join(cp, "state")) if n.isdigit()] == ["0"]
