@@ -9,7 +9,7 @@ per order rather than one per pizza.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import columns as C
@@ -192,17 +192,24 @@ def approx_unique_customers_by_month(lines: DataFrame, rsd: float = 0.01) -> Dat
 def order_contents(lines: DataFrame) -> DataFrame:
     """(customer_id, order_id, order_time, mark, second_mark): orders with equal marks hold the same pizzas.
 
-    The order of lines and of toppings does not matter. Equal pizzas of an
-    order are counted, then two 64-bit sums over its different pizzas stand
-    for its contents, so that an order of any size takes one short row.
-    The time is the latest on the order's lines.
+    The order of lines and of toppings does not matter. Each pizza has two
+    64-bit hashes, and their sums over an order's lines stand for its contents,
+    so the lines are grouped once, by order, and an order of any size takes one
+    short row. Halves of the hashes are summed, which cannot overflow. The time
+    is the latest on the order's lines.
     """
     pizza = F.to_json(F.struct("pizza_id", *[F.array_sort(C.split_list(c)).alias(c) for c in ("exclusions", "extras")]))
-    pizzas = (lines.groupBy("customer_id", "order_id", pizza.alias("pizza"))
-              .agg(F.count(F.lit(1)).alias("units"), F.max("order_time").alias("order_time")))
-    return (pizzas.groupBy("customer_id", "order_id")
-            .agg(F.max("order_time").alias("order_time"), F.bit_xor(F.xxhash64("pizza", "units")).alias("mark"),
-                 F.bit_xor(F.xxhash64("units", F.reverse("pizza"))).alias("second_mark")))
+    hashed = (lines.select("customer_id", "order_id", "order_time", pizza.alias("pizza"))
+              .select("customer_id", "order_id", "order_time", F.xxhash64("pizza").alias("hash"),
+                      F.xxhash64(F.reverse("pizza")).alias("second_hash")))
+
+    def total(name: str) -> Column:
+        halves = F.shiftrightunsigned(name, 32), F.col(name).bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.struct(*[F.sum(half) for half in halves])
+
+    return (hashed.groupBy("customer_id", "order_id")
+            .agg(F.max("order_time").alias("order_time"), F.xxhash64(total("hash")).alias("mark"),
+                 F.xxhash64(total("second_hash")).alias("second_mark")))
 
 
 def repeat_order_contents(lines: DataFrame) -> DataFrame:

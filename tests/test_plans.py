@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans import couriers, ingredients, loyalty, orders, revenue
-from orderlens.sources.tables import open_tables
+from orderlens.sources.tables import SCHEMAS, open_tables
 
 
 def physical(df) -> str:
@@ -130,3 +130,16 @@ def test_results_do_not_depend_on_ansi_mode(spark, tiny, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert strict == lenient
+
+
+def test_order_contents_group_the_lines_once_and_count_equal_pizzas(spark):
+    pizza, other, plain = (1, "2, 4", None), (1, "2", "4"), (None, "", "null")
+    same = [[pizza, pizza, other], [other, (1, "4, 2", ""), pizza]]
+    different = [[pizza, other, other], [pizza, other], [pizza, pizza], [plain], [plain, plain], [plain, plain, plain]]
+    rows = [(order, 9, *line, None) for order, lines in enumerate(same + different) for line in lines]
+    contents = orders.order_contents(spark.createDataFrame(rows, SCHEMAS["customer_orders"]))
+    marks = [(r.mark, r.second_mark) for r in contents.orderBy("order_id").collect()]
+    assert marks[0] == marks[1]
+    for part in zip(*marks[1:]):
+        assert len(set(part)) == 1 + len(different)
+    assert physical(contents).count("Exchange hashpartitioning") == 1
