@@ -143,6 +143,14 @@ def test_large_hosts_are_split_and_small_ones_kept_together(spark):
     assert all(share == 0 for host, share in sizes if host.startswith("small"))
 
 
+def test_words_are_split_where_no_piece_reaches_across():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder.load(path)
+    for text in ("river, river. (river)\nriver", "река/river…réka!!  ..,\t7%x42 ^]-[\\ 数据据 ☃☃ ☃a", "a" * 50 + "," * 50):
+        assert list(coder.encode(text)) == library.encode(text)
+    assert {word for word in coder.words if "river" in word} == {"▁river", "river"}  # each is searched once
+
+
 def test_piece_ids_equal_the_library(spark, sf001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder.load(path)
